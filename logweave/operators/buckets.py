@@ -23,13 +23,15 @@ def hours_frame(spark: SparkSession) -> DataFrame:
     return spark.range(24).select(F.col("id").cast("int").alias("hour"))
 
 
-def hour_counts(hour: Column = F.col("hour")) -> Column:
+def hour_counts(hour: Column | None = None) -> Column:
     """Array of 24 line counts, one per hour of day (an aggregate expression)."""
+    hour = F.col("hour") if hour is None else hour
     return F.array(*[F.count_if(hour == F.lit(h)) for h in HOURS])
 
 
-def hour_means(value: Column, hour: Column = F.col("hour"), idle: float = 0.0) -> Column:
+def hour_means(value: Column, hour: Column | None = None, idle: float = 0.0) -> Column:
     """Array of 24 means of ``value``, one per hour of day, ``idle`` where an hour has none."""
+    hour = F.col("hour") if hour is None else hour
     return F.array(
         *[
             F.coalesce(

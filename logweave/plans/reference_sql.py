@@ -1,0 +1,397 @@
+"""Plain SQL statements of what the queries in ``queries.py`` return.
+
+They run on DuckDB over the same Parquet tables, registered as views named
+``access_lines``, ``edge_lines`` and ``log_files``, and restate the parsing
+rules with DuckDB's own regular-expression engine (RE2).  Tests compare each
+query's result with its statement; they share no Spark code.
+"""
+
+from __future__ import annotations
+
+# One row per line of access_lines (copies of a line are identical rows),
+# then the six typed fields.
+ACCESS_LOG_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT file, "offset", value FROM access_lines
+), txt AS (
+  SELECT file, "offset", value, regexp_replace(value, '\r\z', '') AS t FROM lines
+), log AS (
+  SELECT file, "offset", value,
+    nullif(regexp_extract(t, '^([0-9A-Fa-f]*[.:][0-9A-Fa-f.:]+) ', 1), '') AS ip,
+    nullif(regexp_extract(t, '^[^"]*\[\d{2}/[A-Za-z]{3}/\d{4}:((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)', 1), '')
+      AS time_of_day,
+    TRY_CAST(substr(nullif(regexp_extract(t,
+      '^[^"]*\[\d{2}/[A-Za-z]{3}/\d{4}:((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)', 1), ''), 1, 2) AS INTEGER) AS hour,
+    substr(nullif(regexp_extract(t, '^[^"]*"[A-Z]+ (/[^ "]*)', 1), ''), 2) AS url,
+    TRY_CAST(nullif(regexp_extract(t, '^[^"]*"[^"]*"\D*(\d{3})(?: |\z)', 1), '') AS INTEGER) AS status,
+    TRY_CAST(nullif(regexp_extract(t, '^[^"]*"[^"]*"\D*\d{3} (?:\d+|-) (\d+(?:\.\d+)?)', 1), '') AS DOUBLE)
+      AS resp_time
+  FROM txt
+)
+"""
+
+# The same for edge_lines, whose lines are key=value text.
+EDGE_LOG_SQL = r"""
+WITH elines AS (
+  SELECT DISTINCT file, "offset", value FROM edge_lines
+), etxt AS (
+  SELECT file, "offset", value, regexp_replace(value, '\r\z', '') AS t FROM elines
+), elog AS (
+  SELECT file, "offset",
+    CASE WHEN nullif(regexp_extract(t, ' client=([^ ]*)', 1), '') = '-' THEN NULL
+         ELSE nullif(regexp_extract(t, ' client=([^ ]*)', 1), '') END AS ip,
+    nullif(regexp_extract(t, 'ts=\d{4}-\d{2}-\d{2}T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)', 1), '') AS time_of_day,
+    TRY_CAST(substr(nullif(regexp_extract(t,
+      'ts=\d{4}-\d{2}-\d{2}T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)', 1), ''), 1, 2) AS INTEGER) AS hour,
+    substr(nullif(regexp_extract(t, 'req="[A-Z]+ (/[^ "]*)', 1), ''), 2) AS url,
+    TRY_CAST(nullif(regexp_extract(t, ' status=(\d{3})(?:[^0-9]|\z)', 1), '') AS INTEGER) AS status,
+    TRY_CAST(nullif(regexp_extract(t, ' rt=(\d+(?:\.\d+)?)', 1), '') AS DOUBLE) AS resp_time
+  FROM etxt
+)
+"""
+
+HOURS_CTE = ", hours AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24))"
+
+STATUS_HITS_SQL = ACCESS_LOG_SQL + """
+SELECT hour, status FROM log WHERE hour IS NOT NULL AND status IS NOT NULL
+"""
+
+IP_HITS_SQL = ACCESS_LOG_SQL + """
+SELECT ip, hour FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL
+"""
+
+URL_HITS_SQL = ACCESS_LOG_SQL + """
+SELECT url, time_of_day FROM log WHERE url IS NOT NULL AND time_of_day IS NOT NULL
+"""
+
+URL_TIMINGS_SQL = ACCESS_LOG_SQL + """
+SELECT url, hour, resp_time FROM log WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL
+"""
+
+LOG_TABLE_SQL = ACCESS_LOG_SQL + """
+SELECT file, "offset", ip, time_of_day, hour, url, status, resp_time FROM log
+WHERE NOT (ip IS NULL AND time_of_day IS NULL AND hour IS NULL AND url IS NULL AND status IS NULL
+           AND resp_time IS NULL)
+"""
+
+EDGE_LOG_TABLE_SQL = EDGE_LOG_SQL + """
+SELECT file, "offset", ip, time_of_day, hour, url, status, resp_time FROM elog
+WHERE NOT (ip IS NULL AND time_of_day IS NULL AND hour IS NULL AND url IS NULL AND status IS NULL
+           AND resp_time IS NULL)
+"""
+
+STATUS_HOUR_COUNTS_SQL = ACCESS_LOG_SQL + """
+SELECT hour, status, count(*) AS requests FROM log
+WHERE hour IS NOT NULL AND status IS NOT NULL GROUP BY hour, status
+"""
+
+STATUS_COUNTS_SQL = ACCESS_LOG_SQL + """
+SELECT status, count(*) AS requests FROM log
+WHERE hour IS NOT NULL AND status IS NOT NULL GROUP BY status
+"""
+
+STATUS_PIVOT_SQL = ACCESS_LOG_SQL + """
+SELECT hour, count(*) FILTER (WHERE status = 200) AS s200, count(*) FILTER (WHERE status = 400) AS s400,
+       count(*) FILTER (WHERE status = 404) AS s404
+FROM log WHERE hour IS NOT NULL AND status IS NOT NULL GROUP BY hour
+"""
+
+STATUS_TOTALS_SQL = ACCESS_LOG_SQL + """, codes AS (SELECT unnest([200, 400, 404]) AS status)
+SELECT c.status, CAST(count(l.status) AS BIGINT) AS requests
+FROM codes c LEFT JOIN (SELECT status FROM log WHERE hour IS NOT NULL AND status IS NOT NULL) l
+  ON l.status = c.status
+GROUP BY c.status
+"""
+
+STATUS_HOURLY_SQL = ACCESS_LOG_SQL + HOURS_CTE + """
+SELECT h.hour,
+  count(l.status) FILTER (WHERE l.status = 200) AS s200,
+  count(l.status) FILTER (WHERE l.status = 400) AS s400,
+  count(l.status) FILTER (WHERE l.status = 404) AS s404
+FROM hours h LEFT JOIN (SELECT hour, status FROM log WHERE hour IS NOT NULL AND status IS NOT NULL) l
+  ON l.hour = h.hour
+GROUP BY h.hour
+"""
+
+WITH_TOTALS_STATUS_HOUR_SQL = ACCESS_LOG_SQL + """
+SELECT status, hour, count(*) AS requests FROM log WHERE hour IS NOT NULL AND status IS NOT NULL
+GROUP BY GROUPING SETS ((status, hour), (status))
+"""
+
+IP_HOUR_COUNTS_SQL = ACCESS_LOG_SQL + """
+SELECT ip, hour, count(*) AS requests FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL GROUP BY ip, hour
+"""
+
+IP_TOTALS_SQL = ACCESS_LOG_SQL + """
+SELECT ip, count(*) AS requests FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL GROUP BY ip
+"""
+
+DISTINCT_IPS_SQL = ACCESS_LOG_SQL + """
+SELECT DISTINCT ip FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL
+"""
+
+IP_HOURLY_SQL = ACCESS_LOG_SQL + HOURS_CTE + """
+, hits AS (SELECT ip, hour FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL)
+, ips AS (SELECT DISTINCT ip FROM hits)
+, counts AS (SELECT ip, hour, count(*) AS n FROM hits GROUP BY ip, hour)
+SELECT i.ip, h.hour, CAST(coalesce(c.n, 0) AS BIGINT) AS requests
+FROM ips i CROSS JOIN hours h LEFT JOIN counts c ON c.ip = i.ip AND c.hour = h.hour
+"""
+
+WITH_TOTALS_IP_HOUR_SQL = ACCESS_LOG_SQL + """
+SELECT ip, hour, count(*) AS requests FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL
+GROUP BY GROUPING SETS ((ip, hour), (ip))
+"""
+
+URL_SECOND_COUNTS_SQL = ACCESS_LOG_SQL + """
+SELECT url, time_of_day, count(*) AS requests FROM log
+WHERE url IS NOT NULL AND time_of_day IS NOT NULL GROUP BY url, time_of_day
+"""
+
+URL_TOTALS_SQL = ACCESS_LOG_SQL + """
+SELECT url, count(*) AS requests FROM log WHERE url IS NOT NULL AND time_of_day IS NOT NULL GROUP BY url
+"""
+
+WITH_TOTALS_URL_SECOND_SQL = ACCESS_LOG_SQL + """
+SELECT url, time_of_day, count(*) AS requests FROM log WHERE url IS NOT NULL AND time_of_day IS NOT NULL
+GROUP BY GROUPING SETS ((url, time_of_day), (url))
+"""
+
+_TIMINGS = "(SELECT url, hour, resp_time FROM log WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL)"
+
+URL_HOUR_AVG_SQL = ACCESS_LOG_SQL + f"""
+SELECT url, hour, avg(resp_time) AS avg_resp_time FROM {_TIMINGS} t GROUP BY url, hour
+"""
+
+URL_AVG_SQL = ACCESS_LOG_SQL + f"""
+SELECT url, avg(resp_time) AS avg_resp_time FROM {_TIMINGS} t GROUP BY url
+"""
+
+URL_HOURLY_AVG_SQL = ACCESS_LOG_SQL + HOURS_CTE + f"""
+, t AS {_TIMINGS}
+, urls AS (SELECT DISTINCT url FROM t)
+, means AS (SELECT url, hour, avg(resp_time) AS m FROM t GROUP BY url, hour)
+SELECT u.url, h.hour, coalesce(m.m, 0.0) AS avg_resp_time
+FROM urls u CROSS JOIN hours h LEFT JOIN means m ON m.url = u.url AND m.hour = h.hour
+"""
+
+WITH_TOTALS_URL_HOUR_AVG_SQL = ACCESS_LOG_SQL + f"""
+SELECT url, hour, avg(resp_time) AS avg_resp_time FROM {_TIMINGS} t
+GROUP BY GROUPING SETS ((url, hour), (url))
+"""
+
+MERGE_URL_HOUR_AVG_SQL = ACCESS_LOG_SQL + f"""
+SELECT url, hour, count(*) AS requests, avg(resp_time) AS avg_resp_time FROM {_TIMINGS} t GROUP BY url, hour
+"""
+
+STATUS_REPORT_SQL = ACCESS_LOG_SQL + HOURS_CTE + """
+, per_hour AS (
+  SELECT h.hour,
+    count(l.status) FILTER (WHERE l.status = 200) AS a,
+    count(l.status) FILTER (WHERE l.status = 400) AS b,
+    count(l.status) FILTER (WHERE l.status = 404) AS c,
+    count(l.status) AS n
+  FROM hours h LEFT JOIN (SELECT hour, status FROM log WHERE hour IS NOT NULL AND status IS NOT NULL) l
+    ON l.hour = h.hour
+  GROUP BY h.hour
+), totals AS (SELECT sum(a) AS a, sum(b) AS b, sum(c) AS c FROM per_hour)
+SELECT '1.txt' AS file, '' AS key, 0 AS seq, '200:' || CAST(a AS BIGINT) || chr(9) AS line FROM totals
+UNION ALL SELECT '1.txt', '', 1, '400:' || CAST(b AS BIGINT) || chr(9) FROM totals
+UNION ALL SELECT '1.txt', '', 2, '404:' || CAST(c AS BIGINT) || chr(9) FROM totals
+UNION ALL
+SELECT '1.txt', '', 3 + hour,
+  hour || ':00-' || (hour + 1) || ':00' || chr(9) || '200:' || a || ' 400:' || b || ' 404:' || c
+  || CASE WHEN n > 0 THEN ' ' ELSE '' END
+FROM per_hour
+"""
+
+IP_REPORT_SQL = ACCESS_LOG_SQL + HOURS_CTE + """
+, hits AS (SELECT ip, hour FROM log WHERE ip IS NOT NULL AND hour IS NOT NULL)
+, totals AS (SELECT ip, count(*) AS n FROM hits GROUP BY ip)
+, counts AS (SELECT ip, hour, count(*) AS n FROM hits GROUP BY ip, hour)
+SELECT replace(ip, '/', '-') || '.txt' AS file, ip AS key, 0 AS seq, ip || ':' || n || chr(9) AS line
+FROM totals
+UNION ALL
+SELECT replace(t.ip, '/', '-') || '.txt', t.ip, 1 + h.hour,
+  h.hour || ':00-' || (h.hour + 1) || ':00' || chr(9) || chr(9) || coalesce(c.n, 0)
+FROM totals t CROSS JOIN hours h LEFT JOIN counts c ON c.ip = t.ip AND c.hour = h.hour
+"""
+
+URL_REPORT_SQL = ACCESS_LOG_SQL + """
+, hits AS (SELECT url, time_of_day FROM log WHERE url IS NOT NULL AND time_of_day IS NOT NULL)
+SELECT replace(url, '/', '-') || '.txt' AS file, url AS key, 0 AS seq, url || ':' || count(*) || chr(9) AS line
+FROM hits GROUP BY url
+UNION ALL
+SELECT replace(url, '/', '-') || '.txt', url,
+  1 + 3600 * CAST(substr(time_of_day, 1, 2) AS INTEGER) + 60 * CAST(substr(time_of_day, 4, 2) AS INTEGER)
+    + CAST(substr(time_of_day, 7, 2) AS INTEGER),
+  time_of_day || chr(9) || count(*)
+FROM hits GROUP BY url, time_of_day
+"""
+
+_JOB_COUNTS = """
+  count(*) AS lines,
+  count(*) FILTER (WHERE hour IS NOT NULL AND status IS NOT NULL) AS status_n,
+  count(*) FILTER (WHERE ip IS NOT NULL AND hour IS NOT NULL) AS client_n,
+  count(*) FILTER (WHERE url IS NOT NULL AND time_of_day IS NOT NULL) AS url_n,
+  count(*) FILTER (WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL) AS latency_n
+"""
+
+JOB_INPUT_COUNTS_SQL = ACCESS_LOG_SQL + f"""
+, c AS (SELECT {_JOB_COUNTS} FROM log)
+SELECT 'status' AS job, lines, status_n AS counted FROM c
+UNION ALL SELECT 'client', lines, client_n FROM c
+UNION ALL SELECT 'url', lines, url_n FROM c
+UNION ALL SELECT 'latency', lines, latency_n FROM c
+"""
+
+MALFORMED_LINES_SQL = ACCESS_LOG_SQL + """
+, flagged AS (
+  SELECT file, "offset", value, list_filter([
+      CASE WHEN hour IS NULL OR status IS NULL THEN 'status' END,
+      CASE WHEN ip IS NULL OR hour IS NULL THEN 'client' END,
+      CASE WHEN url IS NULL OR time_of_day IS NULL THEN 'url' END,
+      CASE WHEN url IS NULL OR hour IS NULL OR resp_time IS NULL THEN 'latency' END], lambda x: x IS NOT NULL)
+    AS skipped_by
+  FROM log
+)
+SELECT file, "offset", value, skipped_by FROM flagged WHERE len(skipped_by) > 0
+"""
+
+FILE_LINE_COUNTS_SQL = """
+WITH d AS (
+  SELECT file, sum(n) AS lines FROM (
+    SELECT file, count(DISTINCT "offset") AS n FROM access_lines GROUP BY file
+    UNION ALL SELECT file, count(DISTINCT "offset") AS n FROM edge_lines GROUP BY file
+  ) GROUP BY file
+)
+SELECT coalesce(m.file, d.file) AS file, m.file IS NOT NULL AS listed, m.layout,
+       CAST(coalesce(d.lines, 0) AS BIGINT) AS lines
+FROM log_files m FULL OUTER JOIN d ON m.file = d.file
+"""
+
+REPORT_FILE_COLLISIONS_SQL = ACCESS_LOG_SQL + """
+, urls AS (
+  SELECT DISTINCT url FROM log
+  WHERE url IS NOT NULL AND (time_of_day IS NOT NULL OR (hour IS NOT NULL AND resp_time IS NOT NULL))
+)
+SELECT replace(url, '/', '-') || '.txt' AS file, list_sort(list(url)) AS urls
+FROM urls GROUP BY 1 HAVING count(*) >= 2
+"""
+
+READ_LOGS_SQL = """
+SELECT DISTINCT file, "offset", value FROM (
+  SELECT file, "offset", value FROM access_lines UNION ALL SELECT file, "offset", value FROM edge_lines
+) WHERE starts_with(file, '/logs/')
+"""
+
+EXTRACT_FIELDS_SQL = r"""
+SELECT DISTINCT file, "offset",
+  regexp_extract(value, ' pop=([a-z0-9]+) .* cache=([A-Z]+)', 1) AS pop,
+  regexp_extract(value, ' pop=([a-z0-9]+) .* cache=([A-Z]+)', 2) AS cache
+FROM edge_lines WHERE regexp_matches(value, ' pop=([a-z0-9]+) .* cache=([A-Z]+)')
+"""
+
+EDGE_STATUS_HOURLY_SQL = EDGE_LOG_SQL + HOURS_CTE + """
+SELECT h.hour,
+  count(l.status) FILTER (WHERE l.status = 200) AS s200,
+  count(l.status) FILTER (WHERE l.status = 400) AS s400,
+  count(l.status) FILTER (WHERE l.status = 404) AS s404
+FROM hours h LEFT JOIN (SELECT hour, status FROM elog WHERE hour IS NOT NULL AND status IS NOT NULL) l
+  ON l.hour = h.hour
+GROUP BY h.hour
+"""
+
+EDGE_URL_AVG_SQL = EDGE_LOG_SQL + """
+SELECT url, count(*) AS requests, avg(resp_time) AS avg_resp_time FROM elog
+WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL GROUP BY url
+"""
+
+_BOTH = (
+    ACCESS_LOG_SQL
+    + EDGE_LOG_SQL.replace("WITH elines AS", ", elines AS", 1)
+    + """, both_logs AS (
+  SELECT ip, time_of_day, hour, url, status, resp_time FROM log
+  UNION ALL SELECT ip, time_of_day, hour, url, status, resp_time FROM elog
+)"""
+)
+
+ALL_SOURCES_STATUS_HOURLY_SQL = _BOTH + HOURS_CTE + """
+SELECT h.hour,
+  count(l.status) FILTER (WHERE l.status = 200) AS s200,
+  count(l.status) FILTER (WHERE l.status = 400) AS s400,
+  count(l.status) FILTER (WHERE l.status = 404) AS s404
+FROM hours h LEFT JOIN (SELECT hour, status FROM both_logs WHERE hour IS NOT NULL AND status IS NOT NULL) l
+  ON l.hour = h.hour
+GROUP BY h.hour
+"""
+
+ALL_SOURCES_URL_TOTALS_SQL = _BOTH + """
+SELECT url, count(*) AS requests FROM both_logs WHERE url IS NOT NULL AND time_of_day IS NOT NULL GROUP BY url
+"""
+
+CLOSED_FILES_STATUS_HOURLY_SQL = ACCESS_LOG_SQL + HOURS_CTE + """
+, closed AS (
+  SELECT file FROM log_files
+  WHERE rotated_at IS NOT NULL AND rotated_at <= TIMESTAMPTZ '2025-03-20 00:00:00+00'
+)
+SELECT h.hour,
+  count(l.status) FILTER (WHERE l.status = 200) AS s200,
+  count(l.status) FILTER (WHERE l.status = 400) AS s400,
+  count(l.status) FILTER (WHERE l.status = 404) AS s404
+FROM hours h LEFT JOIN (
+  SELECT hour, status FROM log WHERE hour IS NOT NULL AND status IS NOT NULL AND file IN (SELECT file FROM closed)
+) l ON l.hour = h.hour
+GROUP BY h.hour
+"""
+
+# Query name to statement.  Stored tables kept by batches or by a stream
+# must end equal to the batch query over the whole table.
+STATEMENTS = {
+    "read_logs": READ_LOGS_SQL,
+    "extract_fields": EXTRACT_FIELDS_SQL,
+    "log_table_job": LOG_TABLE_SQL,
+    "edge_log_table_job": EDGE_LOG_TABLE_SQL,
+    "status_hits": STATUS_HITS_SQL,
+    "ip_hits": IP_HITS_SQL,
+    "url_hits": URL_HITS_SQL,
+    "url_timings": URL_TIMINGS_SQL,
+    "status_hour_counts": STATUS_HOUR_COUNTS_SQL,
+    "status_counts": STATUS_COUNTS_SQL,
+    "status_pivot": STATUS_PIVOT_SQL,
+    "status_totals": STATUS_TOTALS_SQL,
+    "status_hourly": STATUS_HOURLY_SQL,
+    "with_totals_status_hour": WITH_TOTALS_STATUS_HOUR_SQL,
+    "ip_hour_counts": IP_HOUR_COUNTS_SQL,
+    "ip_totals": IP_TOTALS_SQL,
+    "distinct_ips": DISTINCT_IPS_SQL,
+    "ip_hourly": IP_HOURLY_SQL,
+    "with_totals_ip_hour": WITH_TOTALS_IP_HOUR_SQL,
+    "url_second_counts": URL_SECOND_COUNTS_SQL,
+    "url_totals": URL_TOTALS_SQL,
+    "with_totals_url_second": WITH_TOTALS_URL_SECOND_SQL,
+    "url_hour_avg": URL_HOUR_AVG_SQL,
+    "url_avg": URL_AVG_SQL,
+    "url_hourly_avg": URL_HOURLY_AVG_SQL,
+    "with_totals_url_hour_avg": WITH_TOTALS_URL_HOUR_AVG_SQL,
+    "status_report_job": STATUS_REPORT_SQL,
+    "ip_report_job": IP_REPORT_SQL,
+    "url_report_job": URL_REPORT_SQL,
+    "job_input_counts": JOB_INPUT_COUNTS_SQL,
+    "malformed_lines": MALFORMED_LINES_SQL,
+    "file_line_counts": FILE_LINE_COUNTS_SQL,
+    "report_file_collisions": REPORT_FILE_COLLISIONS_SQL,
+    "edge_status_hourly": EDGE_STATUS_HOURLY_SQL,
+    "edge_url_avg": EDGE_URL_AVG_SQL,
+    "all_sources_status_hourly": ALL_SOURCES_STATUS_HOURLY_SQL,
+    "all_sources_url_totals": ALL_SOURCES_URL_TOTALS_SQL,
+    "closed_files_status_hourly": CLOSED_FILES_STATUS_HOURLY_SQL,
+    "merge_ip_hour_counts": IP_HOUR_COUNTS_SQL,
+    "merge_status_hour_counts": STATUS_HOUR_COUNTS_SQL,
+    "merge_url_hour_avg": MERGE_URL_HOUR_AVG_SQL,
+    "stream_log_table": LOG_TABLE_SQL,
+    "stream_ip_hour_counts": IP_HOUR_COUNTS_SQL,
+    "stream_status_hourly": STATUS_HOURLY_SQL,
+    "stream_url_second_counts": URL_SECOND_COUNTS_SQL,
+    "stream_url_hour_avg": URL_HOUR_AVG_SQL,
+}
