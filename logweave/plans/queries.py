@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import latency, status, traffic
+from logweave.operators import edge, latency, status, traffic
 from logweave.operators.hits import JOB_FIELDS, ip_hits, status_hits, url_hits, url_timings
 from logweave.operators.parse import access_log, edge_log, extract_fields
 from logweave.plans import checks, combined, incremental, jobs, legacy
@@ -179,19 +179,23 @@ def with_totals_url_hour_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.status_report_job(_lines(spark, folder), fresh_folder(spark, "status_report"))
+    base = fresh_folder(spark, "status_report")
+    return jobs.status_report_job(_lines(spark, folder), f"{base}/out", f"{base}/work")
 
 
 def ip_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.ip_report_job(_lines(spark, folder), fresh_folder(spark, "ip_report"))
+    base = fresh_folder(spark, "ip_report")
+    return jobs.ip_report_job(_lines(spark, folder), f"{base}/out", f"{base}/work")
 
 
 def url_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.url_report_job(_lines(spark, folder), fresh_folder(spark, "url_report"))
+    base = fresh_folder(spark, "url_report")
+    return jobs.url_report_job(_lines(spark, folder), f"{base}/out", f"{base}/work")
 
 
 def latency_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.latency_report_job(_lines(spark, folder), fresh_folder(spark, "latency_report"))
+    base = fresh_folder(spark, "latency_report")
+    return jobs.latency_report_job(_lines(spark, folder), f"{base}/out", f"{base}/work")
 
 
 def run_all(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -248,6 +252,16 @@ def edge_url_avg(spark: SparkSession, folder: str) -> DataFrame:
     return latency.url_stats(url_timings(_edge_job_log(spark, folder, "latency")))
 
 
+def edge_ip_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per client address for the 24 hours of day in the edge-cache log."""
+    return traffic.ip_hourly(ip_hits(_edge_job_log(spark, folder, "client")))
+
+
+def cache_outcome_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Edge lines per cache outcome and hour of day, with the hour's hit ratio."""
+    return edge.cache_outcome_hourly(edge.edge_cache_rows(_lines(spark, folder, EDGE)))
+
+
 def all_sources_status_hourly(spark: SparkSession, folder: str) -> DataFrame:
     hits = combined.both_sources(
         _job_log(spark, folder, "status"), _edge_job_log(spark, folder, "status")

@@ -307,6 +307,34 @@ SELECT url, count(*) AS requests, avg(resp_time) AS avg_resp_time FROM elog
 WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL GROUP BY url
 """
 
+EDGE_IP_HOURLY_SQL = EDGE_LOG_SQL + HOURS_CTE + """
+, hits AS (SELECT ip, hour FROM elog WHERE ip IS NOT NULL AND hour IS NOT NULL)
+, ips AS (SELECT DISTINCT ip FROM hits)
+, counts AS (SELECT ip, hour, count(*) AS n FROM hits GROUP BY ip, hour)
+SELECT i.ip, h.hour, CAST(coalesce(c.n, 0) AS BIGINT) AS requests
+FROM ips i CROSS JOIN hours h LEFT JOIN counts c ON c.ip = i.ip AND c.hour = h.hour
+"""
+
+CACHE_OUTCOME_HOURLY_SQL = r"""
+WITH elines AS (SELECT DISTINCT file, "offset", regexp_replace(value, '\r\z', '') AS t FROM edge_lines),
+rows AS (
+  SELECT TRY_CAST(substr(nullif(regexp_extract(t,
+           'ts=\d{4}-\d{2}-\d{2}T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)', 1), ''), 1, 2) AS INTEGER) AS hour,
+         nullif(regexp_extract(t, ' cache=([A-Z]+)', 1), '') AS cache
+  FROM elines
+), hours AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24))
+SELECT h.hour,
+  count(r.cache) FILTER (WHERE r.cache = 'HIT') AS hit,
+  count(r.cache) FILTER (WHERE r.cache = 'MISS') AS miss,
+  count(r.cache) FILTER (WHERE r.cache = 'BYPASS') AS bypass,
+  count(r.cache) FILTER (WHERE r.cache = 'EXPIRED') AS expired,
+  CASE WHEN count(r.cache) = 0 THEN NULL
+       ELSE (count(r.cache) FILTER (WHERE r.cache = 'HIT'))::DOUBLE / count(r.cache) END AS hit_ratio
+FROM hours h LEFT JOIN (SELECT hour, cache FROM rows WHERE hour IS NOT NULL AND cache IS NOT NULL) r
+  ON r.hour = h.hour
+GROUP BY h.hour
+"""
+
 _BOTH = (
     ACCESS_LOG_SQL
     + EDGE_LOG_SQL.replace("WITH elines AS", ", elines AS", 1)
@@ -383,6 +411,8 @@ STATEMENTS = {
     "report_file_collisions": REPORT_FILE_COLLISIONS_SQL,
     "edge_status_hourly": EDGE_STATUS_HOURLY_SQL,
     "edge_url_avg": EDGE_URL_AVG_SQL,
+    "edge_ip_hourly": EDGE_IP_HOURLY_SQL,
+    "cache_outcome_hourly": CACHE_OUTCOME_HOURLY_SQL,
     "all_sources_status_hourly": ALL_SOURCES_STATUS_HOURLY_SQL,
     "all_sources_url_totals": ALL_SOURCES_URL_TOTALS_SQL,
     "closed_files_status_hourly": CLOSED_FILES_STATUS_HOURLY_SQL,

@@ -2,10 +2,10 @@
 
 Intermediate tables and stores go below the cluster's shared checkpoint
 folder (``spark.checkpoint.dir``), never a machine-local temporary folder, so
-any executor can read them and they outlive a lost executor.  Only when the
-session names no such folder (a laptop or a test) is a local one created and
-registered.  All checks go through the Hadoop file-system API, so they work on
-HDFS and object stores alike.
+any executor can read them and they outlive a lost executor.  Only a local
+session (a laptop or a test) that names no such folder gets a local one; a
+cluster session without it is an error.  All checks go through the Hadoop
+file-system API, so they work on HDFS and object stores alike.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         return current.get()
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         conf = tempfile.mkdtemp(prefix="logweave-")
     sc.setCheckpointDir(conf)
     return sc._jsc.sc().getCheckpointDir().get()

@@ -44,6 +44,8 @@ QUERIES = {
     "report_file_collisions": q.report_file_collisions,
     "edge_status_hourly": q.edge_status_hourly,
     "edge_url_avg": q.edge_url_avg,
+    "edge_ip_hourly": q.edge_ip_hourly,
+    "cache_outcome_hourly": q.cache_outcome_hourly,
     "all_sources_status_hourly": q.all_sources_status_hourly,
     "all_sources_url_totals": q.all_sources_url_totals,
     "closed_files_status_hourly": q.closed_files_status_hourly,
