@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from compare import duck, same_rows
 
@@ -89,7 +91,11 @@ def test_latency_report_values(spark, tiny, con):
     rows = report.where("seq > 0").collect()
     assert len(rows) == len(exp)
     assert all(abs(r.value - exp[(r.key, r.seq - 1)]) <= 1e-9 * max(1.0, abs(r.value)) for r in rows)
-    assert all(r.line.split("\t")[1] == str(r.value) or r.line.endswith(repr(r.value)) or "E" in r.line for r in rows[:50])
+    # Each hourly line prints its value as the JVM prints a double: digits, a point, digits, maybe E<exp>.
+    java_double = re.compile(r"-?\d+\.\d+(E-?\d+)?")
+    for r in rows:
+        text = r.line.split("\t")[1]
+        assert java_double.fullmatch(text) and float(text) == r.value
 
 
 def test_run_all_writes_four_reports(spark, tiny):
