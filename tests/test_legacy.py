@@ -8,6 +8,7 @@ from logweave.plans.legacy import legacy_latency_report
 
 
 def test_combiner_error_is_reproduced(spark):
+    # Made-up log lines for the test.
     values = [
         f'10.0.0.1 [08/Mar/2024:09:15:0{i} +0800] "GET /shop/item/query HTTP/1.1" 200 156 {t}'
         for i, t in enumerate((10, 20, 30))

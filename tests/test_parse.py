@@ -7,6 +7,7 @@ from conftest import lines_frame
 
 from logweave.operators.parse import access_log, drop_unreadable, edge_log, extract_fields, parse_access_log
 
+# Made-up log lines for the test, including deliberately broken ones.
 BASE = '172.22.49.26 [08/Mar/2024:09:15:02 +0800] "GET /a/b/c HTTP/1.1" 200 10 5'
 FIELDS = ("ip", "time_of_day", "hour", "url", "status", "resp_time")
 

@@ -17,6 +17,7 @@ from logweave.operators.hits import status_hits
 from logweave.sinks.text import write_report, write_reports_by_key
 from logweave.sources.lines import read_log_files
 
+# Made-up log lines for the test.
 LINES = [
     '10.0.0.2 [08/Mar/2024:09:15:02 +0800] "GET /a/b-c/d HTTP/1.1" 200 1 1',
     '10.0.0.1 [08/Mar/2024:10:15:02 +0800] "GET /a-b/c/d HTTP/1.1" 200 1 2',
