@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import edge, latency, status, traffic
+from logweave.operators import arrival, edge, latency, status, traffic
 from logweave.operators.hits import JOB_FIELDS, ip_hits, status_hits, url_hits, url_timings
 from logweave.operators.parse import access_log, edge_log, extract_fields
 from logweave.plans import checks, combined, incremental, jobs, legacy
@@ -235,6 +235,11 @@ def file_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin log file: how long after their written time its lines arrived."""
+    return arrival.file_arrival_delays(arrival.line_delays(_lines(spark, folder)))
+
+
 def report_file_collisions(spark: SparkSession, folder: str) -> DataFrame:
     # Sets of URLs do not change when a line is delivered twice.
     parsed = access_log(_lines(spark, folder).drop("file", "offset"), columns=checks.URL_REPORT_FIELDS)
