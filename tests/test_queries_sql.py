@@ -8,7 +8,7 @@ import pytest
 from compare import duck, same_rows
 
 from logweave.plans import queries as q
-from logweave.plans.reference_sql import STATEMENTS
+from logweave.plans.sql_statements import STATEMENTS
 
 QUERIES = {
     "read_logs": q.read_logs_query,
