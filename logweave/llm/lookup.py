@@ -143,6 +143,9 @@ def twice_at_most(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     """Ascending keys with the two smallest document ids of each."""
     order = np.lexsort((docs, keys))
     keys, docs = keys[order], docs[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
+    keys, docs = keys[new], docs[new]
     keep = np.ones(len(keys), bool)
     keep[2:] = keys[2:] != keys[:-2]
     return keys[keep], docs[keep]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import mixing, overlap, packing, quality, toxicity, urls, vectors
+from logweave.llm import mixing, overlap, packing, passages, quality, repeats, toxicity, urls, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,14 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every embedding to nearly equal ones of the same label; the first of each group is kept."""
     found = vectors.link_vectors(table(spark, folder, "embeddings"), cosine=0.93)
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that near-repeat an earlier document."""
+    found = passages.repeated_passages(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "start", "stop", F.col("earlier_id").alias("earlier_doc_id"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 50-byte strings that earlier documents hold."""
+    return repeats.remove_repeats(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
