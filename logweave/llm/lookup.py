@@ -46,9 +46,9 @@ def bounds_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
-def pack(keys: np.ndarray, extra: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Ascending keys and what belongs to them as one row per bucket."""
-    at = bounds_of(keys, bits)
+def pack(keys: np.ndarray, extra: np.ndarray, bits: int, placed_by: np.ndarray | None = None) -> pa.RecordBatch:
+    """Keys and what belongs to them as one row per bucket; the keys, or ``placed_by``, ascend by bucket."""
+    at = bounds_of(keys if placed_by is None else placed_by, bits)
     used = np.flatnonzero(np.diff(at))
     return pa.RecordBatch.from_arrays(
         [
@@ -121,8 +121,11 @@ def mapped(folder: str, name: str, dtype: str) -> np.ndarray:
     return np.memmap(path, dtype, "r")
 
 
-def find(folder: str, keys: np.ndarray, bits: int, extra_type: str, missing) -> np.ndarray:
-    """What is stored for each key, ``missing`` where nothing is."""
+def find(folder: str, keys: np.ndarray, bits: int, extra_type: str, missing, place_bits: int = 0) -> np.ndarray:
+    """What is stored for each key, ``missing`` where nothing is.
+
+    With ``place_bits``, where it is stored: the file's number, then the place in the file.
+    """
     order = np.argsort(keys)
     ascending = keys[order]
     found = np.full(len(keys), missing, extra_type)
@@ -133,12 +136,21 @@ def find(folder: str, keys: np.ndarray, bits: int, extra_type: str, missing) ->
             asked = ascending[at[b] : at[b + 1]]
             place = np.minimum(np.searchsorted(stored, asked), len(stored) - 1)
             hit = stored[place] == asked
-            found[at[b] : at[b + 1]][hit] = mapped(folder, f"{b}.extra", extra_type)[place[hit]]
+            stored_extra = place + (int(b) << place_bits) if place_bits else mapped(folder, f"{b}.extra", extra_type)[place]
+            found[at[b] : at[b + 1]][hit] = stored_extra[hit]
     out = np.empty_like(found)
     out[order] = found
     return out
 
 
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys with the sums of their counts; equal keys stand together."""
+    if not len(keys):
+        return keys, counts
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts, starts, dtype=counts.dtype)
+
+
 def twice_at_most(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ascending keys with the two smallest document ids of each."""
     order = np.lexsort((docs, keys))

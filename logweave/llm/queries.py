@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import mixing, overlap, packing, passages, quality, repeats, toxicity, urls, vectors
+from logweave.llm import language, mixing, overlap, packing, passages, quality, repeats, toxicity, urls, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the 50-byte strings that earlier documents hold."""
     return repeats.remove_repeats(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = language.score(table(spark, folder, "documents"), held_out)
+    return found.select(F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
