@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.lookup import PACKED, add_up, bucket_bits, build, find, id_slices, joined, mapped, new_folder, pack, write_arrays
+from logweave.llm.lookup import PACKED, add_up, bucket_bits, build, find, id_slices, mapped, new_folder, pack, unpacked, write_arrays
 from logweave.llm.words import Texts, hash_spans, mix, word_spans
 
 #: Closes every text, and is the word before the first one.
@@ -86,7 +86,7 @@ class Model:
                     yield pack(keys[order], counts[order].astype(np.uint32), bits, placed_by[order])
 
         def write_pairs(table: pa.Table) -> pa.Table:
-            keys, counts = joined(table["keys"], np.uint64), joined(table["extra"], np.uint32)
+            keys, counts = unpacked(table["keys"], np.uint64), unpacked(table["extra"], np.uint32)
             order = np.argsort(keys, kind="stable")
             keys, counts = add_up(keys[order], counts[order])
             hashed = mix(keys)
@@ -109,7 +109,7 @@ class Model:
 
         def write_neighbours(table: pa.Table) -> pa.Table:
             name = str(table["bucket"][0].as_py())
-            keys, numbers = joined(table["keys"], np.uint64), joined(table["extra"], np.uint32)
+            keys, numbers = unpacked(table["keys"], np.uint64), unpacked(table["extra"], np.uint32)
             totals = mapped(words, f"{name}.extra", "int64")
             place = (keys & np.uint64((COUNTS << place_bits) - 1)).astype(np.int64)
             found = np.bincount(place, numbers, COUNTS * len(totals)).astype(np.uint32)

@@ -46,6 +46,18 @@ def bounds_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on; ascending numbers then compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, dtype) -> np.ndarray:
+    """The numbers of all rows of a column made by ``pack``."""
+    size = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T for x in column]
+    return np.ascontiguousarray(np.concatenate(parts)).view(dtype).ravel() if parts else np.zeros(0, dtype)
+
+
 def pack(keys: np.ndarray, extra: np.ndarray, bits: int, placed_by: np.ndarray | None = None) -> pa.RecordBatch:
     """Keys and what belongs to them as one row per bucket; the keys, or ``placed_by``, ascend by bucket."""
     at = bounds_of(keys if placed_by is None else placed_by, bits)
@@ -53,8 +65,8 @@ def pack(keys: np.ndarray, extra: np.ndarray, bits: int, placed_by: np.ndarray |
     return pa.RecordBatch.from_arrays(
         [
             pa.array(used.astype(np.int32)),
-            pa.array([keys[at[b] : at[b + 1]].tobytes() for b in used], pa.binary()),
-            pa.array([extra[at[b] : at[b + 1]].tobytes() for b in used], pa.binary()),
+            pa.array([planes(keys[at[b] : at[b + 1]]) for b in used], pa.binary()),
+            pa.array([planes(extra[at[b] : at[b + 1]]) for b in used], pa.binary()),
         ],
         names=["bucket", "keys", "extra"],
     )
@@ -94,7 +106,7 @@ def build(
     """Write ``packed`` rows as sorted files; ``combine`` folds equal keys. Returns the number of keys."""
 
     def write(table: pa.Table) -> pa.Table:
-        keys, extra = joined(table["keys"], np.uint64), joined(table["extra"], extra_type)
+        keys, extra = unpacked(table["keys"], np.uint64), unpacked(table["extra"], extra_type)
         order = np.argsort(keys, kind="stable")
         keys, extra = combine(keys[order], extra[order])
         write_arrays(folder, str(table["bucket"][0].as_py()), {"keys": keys, "extra": extra})
