@@ -17,8 +17,8 @@ reproduces them so migrated results can be compared side by side:
 * hours outside 0 to 23 count in the overall value but print no line, and
   idle hours print ``0.0``.
 
-Every line the old job read counts, including repeated deliveries, since the
-old job read the raw files.  Lines the old job could not process (a URL
+The old job read the log files, in which each line stands once, so repeated
+deliveries of a line count once.  Lines the old job could not process (a URL
 whose ``#`` fragment is not a number broke its key) are left out.
 """
 
@@ -47,10 +47,11 @@ def legacy_rows(lines: DataFrame) -> DataFrame:
     v = F.col("value")
     matched = lines.where(v.rlike(LEGACY_PATTERN)).select(
         "file",
+        "offset",
         F.regexp_extract(v, LEGACY_PATTERN, 1).alias("hour_text"),
         F.regexp_extract(v, LEGACY_PATTERN, 2).alias("raw_url"),
         F.regexp_extract(v, LEGACY_PATTERN, 3).try_cast("bigint").alias("resp_time"),
-    )
+    ).distinct()
     # The old key was "<url>#<hh>", split again on '#': a fragment in the URL
     # became the hour.
     key_parts = F.split(F.concat(F.col("raw_url"), F.lit("#"), F.col("hour_text")), "#")

@@ -27,6 +27,15 @@ def test_each_file_is_one_split(spark):
     assert rows[10] == 20.0
 
 
+def test_repeated_deliveries_count_once(spark, tiny):
+    from logweave.sources.lines import load_table
+
+    lines = load_table(spark, tiny, "access_lines")
+    once = {(r.key, r.seq): r.value for r in legacy_latency_report(lines).collect()}
+    twice = {(r.key, r.seq): r.value for r in legacy_latency_report(lines.union(lines)).collect()}
+    assert once == twice
+
+
 def brute_force_legacy(rows):
     """The old job, line by line in Python: one pre-aggregation pass per file, then the final step."""
     import re
@@ -68,7 +77,7 @@ def test_matches_line_by_line_reproduction(spark, tiny):
     from logweave.sources.lines import load_table
 
     lines = load_table(spark, tiny, "access_lines")
-    expected = brute_force_legacy([(r.file, r.value) for r in lines.select("file", "value").collect()])
+    expected = brute_force_legacy([(r.file, r.value) for r in lines.select("file", "offset", "value").distinct().collect()])
     got = {(r.key, r.seq): r.value for r in legacy_latency_report(lines).collect()}
     assert set(got) == set(expected)
     assert all(abs(got[k] - v) <= 1e-9 * max(1.0, abs(v)) for k, v in expected.items())
