@@ -36,8 +36,8 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("id").alias("doc_id"), "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(docs.columns)
+    copies = mixing.mix(docs).where("copies > 0").select(F.col("id").alias("doc_id"), F.expr("sequence(1, copies)").alias("__copies"))
+    return docs.join(copies, "doc_id").withColumn("__copy", F.explode("__copies")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,6 +32,8 @@ PACKED = "bucket int, keys binary, extra binary"
 #: Text behind each file, so that a file's keys fit easily into one task.
 TEXT_BYTES_PER_FILE = 16 << 20
 FEWEST_BITS = 6
+#: Keys that a map task combines before it sends them on.
+MOST_KEYS = 1 << 20
 
 
 def bucket_bits(texts: DataFrame, column: str) -> int:
@@ -196,10 +198,18 @@ def repeated_keys(
     folder = new_folder(docs, name)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        combined = lambda parts: pack(*twice_at_most(*(np.concatenate(x) for x in zip(*parts, strict=True))), bits)
         for ids, slices in id_slices(batches):
-            parts = [(k, np.repeat(ids[t.first : t.first + len(t)], np.diff(f))) for t in slices for k, f in [keys_of(t)]]
+            parts, held = [], 0
+            for texts in slices:
+                keys, firsts = keys_of(texts)
+                parts.append((keys, np.repeat(ids[texts.first : texts.first + len(texts)], np.diff(firsts))))
+                held += len(keys)
+                if held >= MOST_KEYS:
+                    yield combined(parts)
+                    parts, held = [], 0
             if parts:
-                yield pack(*twice_at_most(*(np.concatenate(x) for x in zip(*parts, strict=True))), bits)
+                yield combined(parts)
 
     known = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     build(known.mapInArrow(emit, PACKED), folder, "int64", first_of_repeated)

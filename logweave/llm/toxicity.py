@@ -99,7 +99,7 @@ def fit_chain(keys: np.ndarray, firsts: np.ndarray, truth: np.ndarray) -> tuple[
     The limit is the log odds that give the best F1 score on out-of-fold predictions.
     """
     keys = keys.astype(np.int64)
-    fold = np.arange(len(truth)) % FOLDS
+    fold = np.random.default_rng(5).permutation(len(truth)) % FOLDS
     counts, earlier, models, limits = np.diff(firsts), np.zeros((len(truth), 0)), [], []
     for k in range(truth.shape[1]):
         unseen = np.zeros(len(truth))

@@ -16,9 +16,10 @@ import pyarrow as pa
 #: Bytes of text handled at once, few enough for the processor's cache; a longer single text is handled alone.
 SLICE_BYTES = 1 << 19
 
-# After one large array is freed, the allocator keeps memory for the next pass
+# After one array of this size is freed, the allocator keeps memory for the next pass
 # over a slice instead of returning it page by page, which costs more than the pass.
-del [np.ones(31 << 20, np.uint8)][0]
+# Larger arrays, which hold a whole batch, still go back at once.
+del [np.ones(8 << 20, np.uint8)][0]
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
