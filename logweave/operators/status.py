@@ -1,16 +1,19 @@
 """Status-code counts (the status report's tables).
 
-All take ``status_hits`` rows ``(hour, status)``.
+Most take ``status_hits`` rows ``(hour, status)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.buckets import hours_frame, with_totals
+from logweave.functions import fields as fx
+from logweave.operators.buckets import hour_counts, hours_frame, with_totals
+from logweave.operators.parse import parse_access_log
+from logweave.sources.lines import distinct_lines
 
 # Status codes the status report shows.
 REPORTED_CODES = (200, 400, 404)
@@ -94,3 +97,22 @@ def status_totals(hits: DataFrame, codes: Sequence[int] = REPORTED_CODES) -> Dat
 def with_totals_status_hour(hits: DataFrame) -> DataFrame:
     """Requests per status and hour, plus one total row per status with hour NULL."""
     return with_totals(hits, "status", "hour", F.count(F.lit(1)).alias("requests"))
+
+
+# Written date of the stamp that a line's time of day comes from.
+ACCESS_DATE = r'^[^"]*\[(\d{2}/[A-Za-z]{3}/\d{4}):(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d'
+
+
+def traffic_vs_usual(lines: DataFrame) -> DataFrame:
+    """Requests and server errors of each hour of each written date, beside the median of that hour over all dates.
+
+    Every date has 24 rows, idle hours as zero; a line whose date does not exist is left out.
+    """
+    date = F.try_to_timestamp(fx.extract(fx.strip_final_cr(F.col("value")), ACCESS_DATE), F.lit("dd/MMM/yyyy"))
+    parsed = parse_access_log(lines.withColumn("date", date.cast("date")), keep=("date",), fields=("hour", "status"))
+    hits = distinct_lines(parsed.dropna(subset=["date", "hour", "status"]))
+    error_hour = F.when(F.col("status").between(500, 599), F.col("hour"))
+    daily = hits.groupBy("date").agg(hour_counts().alias("requests"), hour_counts(error_hour).alias("errors"))
+    hourly = daily.select("date", F.posexplode(F.arrays_zip("requests", "errors")).alias("hour", "n")).select("date", "hour", "n.*")
+    same_hour = Window.partitionBy("hour")
+    return hourly.select("*", *[F.median(c).over(same_hour).alias(f"usual_{c}") for c in ("requests", "errors")])

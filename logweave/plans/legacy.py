@@ -19,7 +19,8 @@ reproduces them so migrated results can be compared side by side:
 
 The old job read the log files, in which each line stands once, so repeated
 deliveries of a line count once.  Lines the old job could not process (a URL
-whose ``#`` fragment is not a number broke its key) are left out.
+whose ``#`` fragment is not a number broke its key) are left out here and listed by
+:func:`legacy_latency_failures`.
 """
 
 from __future__ import annotations
@@ -42,27 +43,36 @@ def _wrap_int(c: F.Column) -> F.Column:
     return F.pmod(c + F.lit(1 << 31), F.lit(_INT_RANGE)) - F.lit(1 << 31)
 
 
-def legacy_rows(lines: DataFrame) -> DataFrame:
-    """``(file, url, hour, resp_time)`` as the old job read them."""
+def _read_as_before(lines: DataFrame, *keep: str) -> DataFrame:
+    """What the old job read from each line, and the ``reason`` why it stops there, NULL when it goes on."""
     v = F.col("value")
-    matched = lines.where(v.rlike(LEGACY_PATTERN)).select(
+    found = lines.where(v.rlike(LEGACY_PATTERN)).select(
         "file",
         "offset",
+        *keep,
         F.regexp_extract(v, LEGACY_PATTERN, 1).alias("hour_text"),
         F.regexp_extract(v, LEGACY_PATTERN, 2).alias("raw_url"),
         F.regexp_extract(v, LEGACY_PATTERN, 3).try_cast("bigint").alias("resp_time"),
-    ).distinct()
+    )
+    fragment = F.get(F.split("raw_url", "#"), F.lit(1))
+    number = F.when(fragment.rlike(r"^[+-]?[0-9]+\z"), fragment.try_cast("bigint"))
+    fits = F.coalesce(number.between(-_INT_MAX - 1, _INT_MAX), F.lit(False))
+    too_long = F.coalesce(F.col("resp_time") > _INT_MAX, F.lit(True))
+    return found.withColumn("reason", F.when(too_long, "time").when(fragment.isNotNull() & ~fits, "fragment"))
+
+
+def legacy_latency_failures(lines: DataFrame) -> DataFrame:
+    """Lines on which the old job stops: a response time beyond 32 bits, or a URL fragment that is no whole number."""
+    return _read_as_before(lines, "value").where("reason is not null").select("file", "offset", "value", "reason").distinct()
+
+
+def legacy_rows(lines: DataFrame) -> DataFrame:
+    """``(file, url, hour, resp_time)`` as the old job read them."""
+    matched = _read_as_before(lines).where("reason is null").drop("reason").distinct()
     # The old key was "<url>#<hh>", split again on '#': a fragment in the URL
     # became the hour.
     key_parts = F.split(F.concat(F.col("raw_url"), F.lit("#"), F.col("hour_text")), "#")
-    return matched.select(
-        "file",
-        key_parts[0].alias("url"),
-        key_parts[1].try_cast("int").alias("hour"),
-        "resp_time",
-    ).where(
-        F.col("hour").isNotNull() & F.col("resp_time").isNotNull() & (F.col("resp_time") <= F.lit(_INT_MAX))
-    )
+    return matched.select("file", key_parts[0].alias("url"), key_parts[1].cast("int").alias("hour"), "resp_time")
 
 
 def legacy_latency_report(lines: DataFrame) -> DataFrame:

@@ -144,6 +144,10 @@ def with_totals_ip_hour(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.with_totals_ip_hour(ip_hits_query(spark, folder))
 
 
+def traffic_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
+    return status.traffic_vs_usual(_lines(spark, folder))
+
+
 # -- URLs ------------------------------------------------------------------
 
 
@@ -159,6 +163,11 @@ def with_totals_url_second(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.with_totals_url_second(url_hits_query(spark, folder))
 
 
+def section_totals(spark: SparkSession, folder: str) -> DataFrame:
+    log = access_log(_lines(spark, folder), require=JOB_FIELDS["url"], columns=("ip", *JOB_FIELDS["url"]))
+    return traffic.section_totals(log)
+
+
 def url_hour_avg(spark: SparkSession, folder: str) -> DataFrame:
     return latency.url_hour_avg(url_timings_query(spark, folder))
 
@@ -218,6 +227,10 @@ def legacy_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     return legacy.legacy_latency_report(_lines(spark, folder))
 
 
+def legacy_latency_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return legacy.legacy_latency_failures(_lines(spark, folder))
+
+
 # -- ingest checks ---------------------------------------------------------
 
 
@@ -240,6 +253,13 @@ def file_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return arrival.file_arrival_delays(arrival.line_delays(_lines(spark, folder)))
 
 
+def host_clock_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host: how many lines arrived before the time written in them, and by how much."""
+    return arrival.host_clock_skew(
+        _lines(spark, folder), _lines(spark, folder, EDGE), load_table(spark, folder, MANIFEST)
+    )
+
+
 def report_file_collisions(spark: SparkSession, folder: str) -> DataFrame:
     # Sets of URLs do not change when a line is delivered twice.
     parsed = access_log(_lines(spark, folder).drop("file", "offset"), columns=checks.URL_REPORT_FIELDS)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import gzip
 import os
-from urllib.parse import unquote
 
 import pytest
 from conftest import lines_frame
 
 from logweave.operators.hits import ip_hits, url_hits
 from logweave.operators.parse import access_log
+from logweave.plans import jobs
 from logweave.plans.jobs import run_all, write_ip_report
 from logweave.plans.reports import ip_report, status_report, url_report
 from logweave.operators.hits import status_hits
@@ -34,8 +34,11 @@ def read_text(folder):
     return out
 
 
-def folders_in(path):
-    return sorted(n for n in os.listdir(path) if n.startswith("file="))
+def report_files(spark, out):
+    """Lines of every report file, found through the manifest."""
+    manifest = spark.read.parquet(f"{out}/manifest").collect()
+    assert sorted(f"folder={r.folder}" for r in manifest) == sorted(n for n in os.listdir(f"{out}/files") if "=" in n)
+    return {r.file: read_text(f"{out}/files/folder={r.folder}") for r in manifest}
 
 
 def test_status_report_single_file_in_order(spark, tmp_path):
@@ -60,31 +63,25 @@ def test_existing_folder_is_refused(spark, tmp_path):
 def test_colliding_urls_share_a_file_in_url_order(spark, tmp_path):
     out = str(tmp_path / "url")
     write_reports_by_key(url_report(url_hits(access_log(lines_frame(spark, LINES)))), out)
-    folders = folders_in(f"{out}/files")
-    assert folders == ["file=a-b-c-d.txt"]
-    got = read_text(f"{out}/files/file=a-b-c-d.txt")
     # 'a-b/c/d' sorts before 'a/b-c/d', and each block keeps its own lines in seq order.
-    assert got == ["a-b/c/d:2\t", "10:15:02\t1", "10:15:03\t1", "a/b-c/d:1\t", "09:15:02\t1"]
+    assert report_files(spark, out)["a-b-c-d.txt"] == ["a-b/c/d:2\t", "10:15:02\t1", "10:15:03\t1", "a/b-c/d:1\t", "09:15:02\t1"]
 
 
-def test_long_names_get_short_folders_and_a_manifest(spark, tmp_path):
+def test_names_of_any_length_are_found_through_the_manifest(spark, tmp_path):
     long_url = "/track?" + "x" * 3000
     values = [f'10.0.0.1 [08/Mar/2024:09:15:02 +0800] "GET {long_url} HTTP/1.1" 200 1 1']
     out = str(tmp_path / "url")
     write_reports_by_key(url_report(url_hits(access_log(lines_frame(spark, values)))), out)
-    (folder,) = folders_in(f"{out}/files")
-    assert len(folder.encode()) < 255
-    manifest = spark.read.parquet(f"{out}/manifest").collect()
-    # Spark escapes characters such as '?' in folder names.
-    assert manifest[0].file == long_url[1:] + ".txt" and unquote(folder) == "file=" + manifest[0].folder
+    assert report_files(spark, out) == {long_url[1:] + ".txt": [f"{long_url[1:]}:1\t", "09:15:02\t1"]}
 
 
 def test_ip_index_lists_each_address_once_in_order(spark, tmp_path):
     out = str(tmp_path / "client")
     write_ip_report(ip_report(ip_hits(access_log(lines_frame(spark, LINES)))), out)
     assert read_text(f"{out}/index") == ["10.0.0.1\t", "10.0.0.2\t"]
-    assert folders_in(f"{out}/files") == ["file=10.0.0.1.txt", "file=10.0.0.2.txt"]
-    got = read_text(f"{out}/files/file=10.0.0.1.txt")
+    files = report_files(spark, out)
+    assert sorted(files) == ["10.0.0.1.txt", "10.0.0.2.txt"]
+    got = files["10.0.0.1.txt"]
     assert len(got) == 25 and got[0] == "10.0.0.1:2\t" and got[11] == "10:00-11:00\t\t2"
 
 
@@ -99,6 +96,21 @@ def test_run_all_reports_each_outcome(spark, tmp_path):
     assert len(read_text(outs[0])) == 27
 
 
+def test_run_all_writes_what_the_single_jobs_write(spark, tmp_path):
+    lines = lines_frame(spark, LINES)
+    together = {job: str(tmp_path / f"all-{job}") for job in jobs.REPORT_JOBS}
+    run_all(lines, *together.values(), work=str(tmp_path / "work"))
+    single = (jobs.status_report_job, jobs.ip_report_job, jobs.url_report_job, jobs.latency_report_job)
+    for (job, out), run in zip(together.items(), single, strict=True):
+        alone = str(tmp_path / f"one-{job}")
+        run(lines, alone, str(tmp_path / f"work-{job}"))
+        read = read_text if job == "status" else lambda folder: report_files(spark, folder)
+        assert read(out) == read(alone) and read(out)
+    assert read_text(f"{together['client']}/index") == read_text(f"{tmp_path}/one-client/index")
+    latency = report_files(spark, together["latency"])["a-b-c-d.txt"]
+    assert latency[0].startswith("a-b/c/d:2.0") and len(latency) == 50
+
+
 def test_read_log_files_plain_compressed_nested(spark, tmp_path):
     root = tmp_path / "logs"
     (root / "a" / "b").mkdir(parents=True)
