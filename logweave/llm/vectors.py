@@ -13,13 +13,14 @@ id; every vector is coded, looked up and compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from logweave.llm.blocks import Forest, paired_blocks
 from logweave.llm.components import components
@@ -31,6 +32,13 @@ RECALL = 0.98
 BLOCK_ROWS, ENTRY_ROWS = 1_000, 256
 
 
+def unit_rows(vectors: Iterable[bytes], dtype: str, size: int) -> np.ndarray:
+    """The vectors as rows of length one, in double precision."""
+    rows = np.frombuffer(b"".join(vectors), dtype).reshape(-1, size).astype(np.float64)
+    rows /= np.abs(rows).max(1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def fit_rotation(rows: np.ndarray, seed: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Centre and rotation whose signs lose least of the centred rows."""
     rng, centre = np.random.default_rng(seed), rows.mean(0)
@@ -63,28 +71,29 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec
     label, are linked with nothing, and neither are vectors of different length.
     """
     spark, folder = vectors.sparkSession, fresh_folder(vectors.sparkSession, "vectors")
-    named = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"), F.col(vector_column).cast("array<double>").alias("v"))
+    # Vectors travel in their own precision; cosines are taken in double precision.
+    single = isinstance(vectors.schema[vector_column].dataType.elementType, FloatType)
+    kind, dtype = ("float", "float32") if single else ("double", "float64")
+    named = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"), F.col(vector_column).cast(f"array<{kind}>").alias("v"))
 
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = []
+            found = []
             for label, v in zip(batch.column(1), batch.column(2), strict=True):
-                x = v.values.to_numpy(zero_copy_only=False) if v.is_valid and label.is_valid else np.zeros(0)
-                top = np.abs(x).max() if len(x) else 0.0
-                unit = x / top if np.isfinite(top) and top > 0 else x[:0]
-                units.append((unit / np.linalg.norm(unit)).tobytes() if len(unit) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(units, pa.binary())], names=["id", "label", "unit"])
-
-    named.mapInArrow(normalise, "id long, label string, unit binary").write.parquet(f"{folder}/units")
-    units = spark.read.parquet(f"{folder}/units")
+                x = v.values.to_numpy(zero_copy_only=False).astype(dtype) if v.is_valid and label.is_valid else np.zeros(0)
+                found.append(x.tobytes() if np.isfinite(x).all() and x.any() else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["id", "label", "vector"])
+
+    named.mapInArrow(usable, "id long, label string, vector binary").write.parquet(f"{folder}/usable")
+    usable_rows = spark.read.parquet(f"{folder}/usable")
     # Equal vectors are searched for once and count as often as they occur.
-    units.where("unit is not null").groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("weight")).write.parquet(f"{folder}/different")
+    usable_rows.where("vector is not null").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
     parts = []
-    for size, count in different.groupBy(F.octet_length("unit")).count().collect():
-        parts.append(_links(different.where(F.octet_length("unit") == size), size // 8, count, cosine))
+    for length, count, labels in different.groupBy(F.octet_length("vector")).agg(F.count("*"), F.count_distinct("label")).collect():
+        parts.append(_links(different.where(F.octet_length("vector") == length), dtype, length // np.dtype(dtype).itemsize, count / labels, cosine))
     if not parts:
-        return units.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+        return usable_rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)
@@ -92,45 +101,44 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec
     found = spark.read.parquet(f"{folder}/links")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    per_class = different.join(counts, "id", "left").join(groups, "id", "left").select("label", "unit", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
-    return units.join(per_class, ["label", "unit"], "left").select("id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
+    per_class = different.join(counts, "id", "left").join(groups, "id", "left").select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n"), F.coalesce("component", "id").alias("component"))
+    return usable_rows.join(per_class, ["label", "vector"], "left").select("id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
-def _links(vectors: DataFrame, size: int, count: int, cosine: float) -> DataFrame:
+def _links(vectors: DataFrame, dtype: str, size: int, per_label: float, cosine: float) -> DataFrame:
     """For vectors of one length: ``id``, a ``root`` of its group and ``n`` linked vectors, partly for each block."""
-    bits = max(8, int(np.ceil(np.log2(count / ENTRY_ROWS))))
+    bits = max(1, int(np.ceil(np.log2(per_label / ENTRY_ROWS))))
     tables = n_tables(cosine, bits)
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").select("unit").limit(FIT_ROWS).toArrow()["unit"]
-    sample = np.frombuffer(b"".join(x.as_buffer().to_pybytes() for x in drawn), np.float64).reshape(-1, size)
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(FIT_ROWS).toArrow()["vector"]
+    sample = unit_rows(drawn.to_pylist(), dtype, size)
     rotations = [fit_rotation(sample, seed) for seed in range(-(-bits * tables // size))]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                found = pieces(np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(-1, size), rotations, bits, tables)
-                yield rows.assign(codes=list(found.astype(np.int64)))
+                found = pieces(unit_rows(rows["vector"], dtype, size), rotations, bits, tables)
+                yield rows.assign(codes=list(found.astype(np.int32)))
 
-    coded = vectors.select("id", "label", "weight", "unit").mapInPandas(code, "id long, label string, weight long, unit binary, codes array<long>")
+    coded = vectors.select("id", "label", "weight", "vector").mapInPandas(code, "id long, label string, weight long, vector binary, codes array<int>")
     entries = coded.select("*", F.posexplode("codes").alias("entry", "value"))
     blocks = paired_blocks(entries, ["label", "entry", "value"], "id", F.lit(1), BLOCK_ROWS)
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, entry, _, low, high = key
-        n, home, weight = len(rows), rows["home"].to_numpy(), rows["weight"].to_numpy()
-        units = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(n, size)
-        codes, forest, links = np.stack(rows["codes"].to_numpy()), Forest(n), np.zeros(n, np.int64)
+        ids, home = rows["id"].to_numpy(), rows["home"].to_numpy()
+        units, codes, forest = unit_rows(rows["vector"], dtype, size), np.stack(rows["codes"].to_numpy()), Forest(len(rows))
         near = units @ units.T >= cosine
         np.fill_diagonal(near, False)
         if low != high:
             near &= home[:, None] != home[None, :]
-        for i in np.flatnonzero(near.any(1)):
-            others = np.flatnonzero(near[i])
-            # A pair counts in the first table in which it meets.
-            others = others[~(codes[others, :entry] == codes[i, :entry]).any(1)]
-            if len(others):
-                links[i] = weight[others].sum()
-                forest.link(i, others)
-        ids = rows["id"].to_numpy()
+        # A pair counts in the first table in which it meets.
+        a, b = np.nonzero(near)
+        new = ~(codes[a, :entry] == codes[b, :entry]).any(1)
+        a, b = a[new], b[new]
+        links = np.bincount(a, rows["weight"].to_numpy()[b], len(rows)).astype(np.int64)
+        firsts = np.searchsorted(a, np.arange(len(rows) + 1))
+        for i in np.flatnonzero(links):
+            forest.link(i, b[firsts[i] : firsts[i + 1]])
         return pd.DataFrame({"id": ids, "root": ids[forest.label], "n": links})[links > 0]
 
     return blocks.groupBy("label", "entry", "value", "low", "high").applyInPandas(compare, "id long, root long, n long")
