@@ -32,6 +32,8 @@ PACKED = "bucket int, keys binary, extra binary"
 #: Text behind each file, so that a file's keys fit easily into one task.
 TEXT_BYTES_PER_FILE = 16 << 20
 FEWEST_BITS = 6
+#: Stands for no document: the smallest id of two different ones is never the largest number.
+NOWHERE = np.iinfo(np.int64).max
 #: Keys that a map task combines before it sends them on.
 MOST_KEYS = 1 << 20
 

@@ -134,6 +134,16 @@ def test_byte_repeats(docs, no_docs, texts):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_of_documents_with_negative_ids(docs):
+    moved = docs.withColumn("doc_id", F.col("doc_id") - 1000)
+    cut = lambda frame, by: {r.doc_id + by: r.text for r in passages.cut_repeats(frame).collect()}
+    assert cut(moved, 1000) == cut(docs, 0)
+    removed = lambda frame, by: {i + by: tuple(r)[1:] for i, r in by_id(repeats.remove_repeats(frame)).items()}
+    assert removed(moved, 1000) == removed(docs, 0)
+    nameless = moved.where("doc_id = -949").withColumn("doc_id", F.lit(None).cast("long"))
+    assert [r.text for r in passages.cut_repeats(moved.union(nameless)).where("doc_id is null").collect()] == [nameless.first().text]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))
