@@ -35,9 +35,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("id").alias("doc_id"), F.expr("sequence(1, copies)").alias("__copies"))
-    return docs.join(copies, "doc_id").withColumn("__copy", F.explode("__copies")).select(docs.columns)
+    """Documents as often as the mix takes them; a row is known by its place in its file, as ids can be missing or repeated."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    copies = mixing.mix(placed, keep=("__file", "__row")).where("copies > 0").select("__file", "__row", F.expr("sequence(1, copies)").alias("__copies"))
+    return placed.join(copies, ["__file", "__row"]).withColumn("__copy", F.explode("__copies")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logweave.llm import language, mixing, overlap, packing, passages, quality, repeats, toxicity, urls, vectors
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -90,6 +91,21 @@ def test_mix_meets_targets(docs, no_docs, texts):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_mix_takes_each_row_by_itself(spark, tmp_path):
+    text = lambda i: " ".join([f"w{i}"] * (40 if i < 4 else 2))
+    rows = [(None if i % 4 == 0 else i // 2, text(i), "en", "a", 0, 0, "") for i in range(300)]
+    rows += [(1000, "one row twice " * 20, "en", "a", 0, 0, "")] * 2 + [(2000 + i, "other words " * 20, "en", "b", 0, 0, "") for i in range(60)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    mixed = mixing.mix(docs)
+    assert mixed.count() == len(rows)
+    taken = corpus_pipeline.mix_sources(spark, docs, "")
+    assert taken.columns == docs.columns
+    count = lambda frame, n: Counter({r[0]: r[1] for r in frame.groupBy("id").agg(n).collect() if r[1]})
+    assert count(taken.select(F.col("doc_id").alias("id")), F.count("*")) == count(mixed, F.sum("copies"))
+    assert taken.where("doc_id is null").count() > 0 and taken.where("doc_id = 1000").count() <= 6
+
+
 def test_overlap_join(docs, no_docs, texts):
     sets = {}
     for i, text in texts.items():
