@@ -9,8 +9,10 @@ stays near its target.
 
 Documents are added up by size class, so that each class is thinned or
 repeated alike.  A document that holds over 1% of its source would still move
-the total by a lot; such documents (a hundred per source at most) get a whole
-number of expected copies, the others share what is then left of the target.
+the total by a lot.  Such documents (a hundred per source at most) are not
+sampled: one after the other, largest first, is rounded up or down, whichever
+keeps the running total nearer to its target.  The others share what is then
+left of the target, within the same two whole numbers.
 
 The running totals are sums over small groups first, then within each group;
 no source passes through one task.
@@ -78,7 +80,8 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     by_source = placed.select("source", (F.col("placed.given")).alias("given"), F.col("placed.size").alias("large_size"))
     large_docs = placed.select("source", F.explode("placed.docs").alias("d")).select(F.col("d.row").alias("row"), F.col("d.copies").alias("copies"))
 
-    rate = F.greatest(F.lit(0.0), F.least(F.lit(float(MOST_COPIES)), (F.col("target") - F.coalesce("given", F.lit(0))) / (F.col("source_size") - F.coalesce("large_size", F.lit(0)))))
+    fewest, most = _whole(F.col("target") / F.col("source_size"))
+    rate = F.greatest(fewest.cast("double"), F.least(most.cast("double"), (F.col("target") - F.coalesce("given", F.lit(0))) / (F.col("source_size") - F.coalesce("large_size", F.lit(0)))))
     small = rows.where(~large).join(F.broadcast(by_source.withColumnRenamed("source", "s")), F.col("source").eqNullSafe(F.col("s")), "left")
     small = small.withColumn("rate", F.coalesce(F.when(F.col("source_size") > F.coalesce("large_size", F.lit(0)), rate), F.lit(0.0)))
     small = small.withColumn("class", F.floor(4 * F.log2(F.col("size") + 1))).withColumn("part", F.pmod("digest", F.col("parts")))
@@ -94,12 +97,18 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     return ranked.select(*ids, crossed.alias("copies")).unionByName(rows.where(large).join(large_docs, "row").select(*ids, F.col("copies").cast("long").alias("copies")))
 
 
+def _whole(rate: Column) -> tuple[Column, Column]:
+    """The expected copies rounded down and up."""
+    return F.floor(rate).cast("int"), F.least(F.lit(MOST_COPIES), F.ceil(rate).cast("int"))
+
+
 def _place(docs: Column, rate: Column) -> Column:
-    """Whole copies for a source's large documents, largest first, each keeping the running total nearest to its target."""
+    """Whole copies for a source's large documents, largest first, each rounded to keep the running total nearest to its target."""
+    fewest, most = _whole(rate)
 
     def add(state: Column, doc: Column) -> Column:
         size = state["size"] + doc["size"]
-        copies = F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), F.round((size * rate - state["given"]) / doc["size"]).cast("int")))
+        copies = F.greatest(fewest, F.least(most, F.round((size * rate - state["given"]) / doc["size"]).cast("int")))
         return F.struct(
             size.alias("size"), (state["given"] + copies * doc["size"]).alias("given"),
             F.concat(state["docs"], F.array(F.struct(doc["row"].alias("row"), copies.alias("copies")))).alias("docs"),

@@ -106,6 +106,15 @@ def test_mix_takes_each_row_by_itself(spark, tmp_path):
     assert taken.where("doc_id is null").count() > 0 and taken.where("doc_id = 1000").count() <= 6
 
 
+def test_mix_rounds_expected_copies(spark):
+    sizes = [("a", 1000)] + [("a", 20)] * 20 + [("b", 700)] + [("b", 5)] * 140
+    rows = [(i, "w " * n, "en", s, 0, 0, "") for i, (s, n) in enumerate(sizes)]
+    for r in mixing.mix(spark.createDataFrame(rows, SCHEMA), weights=(3, 3)).collect():
+        assert math.floor(r.target / r.source_size) <= r.copies <= math.ceil(r.target / r.source_size)
+    for r in mixing.mix(spark.createDataFrame(rows, SCHEMA), weights=(3, 2)).collect():
+        assert math.floor(r.target / r.source_size) <= r.copies <= math.ceil(r.target / r.source_size)
+
+
 def test_overlap_join(docs, no_docs, texts):
     sets = {}
     for i, text in texts.items():
