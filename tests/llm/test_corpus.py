@@ -159,6 +159,25 @@ def test_byte_repeats(docs, no_docs, texts):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_byte_repeats_around_a_frequent_anchor(spark, monkeypatch):
+    rng = random.Random(8)
+    write = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared, edges = write(120), [write(30) for _ in range(12)]
+    rows = [(i - 100, write(40) + rng.choice(edges)[rng.randint(0, 20) :] + shared + rng.choice(edges)[: rng.randint(5, 30)] + write(40)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").cache()
+    expected, edges_of = by_id(repeats.remove_repeats(docs)), repeats.edges
+
+    def bounded(table):
+        anchors = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["anchors"]]) >> np.uint64(6)
+        assert np.unique(anchors, return_counts=True)[1].max() <= 20
+        return edges_of(table)
+
+    monkeypatch.setattr(repeats, "MOST_PIECES", 20, raising=False)
+    monkeypatch.setattr(repeats, "edges", bounded)
+    assert by_id(repeats.remove_repeats(docs)) == expected
+    assert sum(r.n_removed for r in expected.values()) >= 199 * 120
+
+
 def test_repeats_of_documents_with_negative_ids(docs):
     moved = docs.withColumn("doc_id", F.col("doc_id") - 1000)
     cut = lambda frame, by: {r.doc_id + by: r.text for r in passages.cut_repeats(frame).collect()}
