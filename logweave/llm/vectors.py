@@ -6,6 +6,8 @@ are cut into pieces, one hash table each (multi-index hashing): two codes that
 differ in few bits agree in at least one piece.  Vectors that share a piece are
 compared by their original numbers, so no link below the threshold is made; the
 number of tables is set for ``RECALL`` of the pairs right at the threshold.
+How often their signs agree is measured, since centring takes away what all
+vectors have in common and so moves near ones apart.
 
 The rotations are fitted on at most ``FIT_ROWS`` vectors drawn by a hash of the
 id; every vector is coded, looked up and compared.
@@ -28,6 +30,8 @@ from logweave.plans.workspace import fresh_folder
 
 FIT_ROWS = 20_000
 RECALL = 0.98
+#: Shorter pieces, and at last none at all, are used before there are more tables.
+MOST_TABLES = 64
 #: Vectors of one chunk of a block, and of one table entry on average.
 BLOCK_ROWS, ENTRY_ROWS = 1_000, 256
 
@@ -50,16 +54,32 @@ def fit_rotation(rows: np.ndarray, seed: int, rounds: int = 30) -> tuple[np.ndar
     return centre, turn
 
 
-def n_tables(cosine: float, bits: int) -> int:
-    """Tables of ``bits`` signs each in which a pair at the threshold meets once with probability ``RECALL``."""
-    same = (1 - np.arccos(cosine) / np.pi) ** bits
-    return int(np.ceil(np.log(1 - RECALL) / np.log(1 - same)))
+def agreement(rows: np.ndarray, rotation: tuple[np.ndarray, np.ndarray], cosine: float) -> np.ndarray:
+    """For each row, the share of its signs that a vector right at the threshold has too."""
+    centre, turn = rotation
+    own = rows - centre
+    other = np.roll(own, 1, axis=0)
+    square = np.maximum((own**2).sum(1, keepdims=True), 1e-12)
+    other = other - (other * own).sum(1, keepdims=True) / square * own
+    other *= np.sqrt(square / np.maximum((other**2).sum(1, keepdims=True), 1e-12))
+    # Two vectors as far apart as the threshold allows, and equally far from the centre.
+    near = np.clip(1 - (1 - cosine) / square, -1, 1)
+    return ((own @ turn > 0) == ((near * own + np.sqrt(1 - near**2) * other) @ turn > 0)).mean(1)
+
+
+def code_size(agree: np.ndarray, bits: int) -> tuple[int, int]:
+    """Signs of a piece, ``bits`` at most, and tables in which pairs at the threshold meet once with probability ``RECALL``."""
+    for size in range(bits, 0, -1):
+        for tables in range(1, MOST_TABLES + 1):
+            if ((1 - agree**size) ** tables).mean() <= 1 - RECALL:
+                return size, tables
+    return 0, 1
 
 
 def pieces(rows: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]], bits: int, tables: int) -> np.ndarray:
     """The code piece of each row (rows) for each table (columns)."""
     signs = np.concatenate([(rows - centre) @ turn > 0 for centre, turn in rotations], axis=1)[:, : bits * tables]
-    return signs.reshape(len(rows), tables, bits) @ (1 << np.arange(bits))
+    return signs.reshape(len(rows), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
@@ -108,10 +128,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec
 def _links(vectors: DataFrame, dtype: str, size: int, per_label: float, cosine: float) -> DataFrame:
     """For vectors of one length: ``id``, a ``root`` of its group and ``n`` linked vectors, partly for each block."""
     bits = max(1, int(np.ceil(np.log2(per_label / ENTRY_ROWS))))
-    tables = n_tables(cosine, bits)
     drawn = vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(FIT_ROWS).toArrow()["vector"]
     sample = unit_rows(drawn.to_pylist(), dtype, size)
-    rotations = [fit_rotation(sample, seed) for seed in range(-(-bits * tables // size))]
+    rotations = [fit_rotation(sample, 0)]
+    bits, tables = code_size(agreement(sample, rotations[0], cosine), bits)
+    rotations += [fit_rotation(sample, seed) for seed in range(1, -(-bits * tables // size))]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -203,6 +203,23 @@ def test_vector_links(spark):
     assert vectors.link_vectors(frame.limit(0)).count() == 0
 
 
+def test_vector_links_with_a_common_direction(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    common = np.eye(48)[0] * 0.7**0.5
+    own = unit(rng.standard_normal((800, 47)))
+    other = rng.standard_normal((800, 47))
+    other = unit(other - (other * own).sum(1, keepdims=True) * own)
+    # Cosine 0.931 as a whole, 0.77 without the common direction.
+    near = 1 - 0.069 / 0.3
+    both = np.concatenate([own, near * own + (1 - near**2) ** 0.5 * other]) * 0.3**0.5
+    rows = common + np.concatenate([np.zeros((1600, 1)), both], axis=1)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(vectors, "ENTRY_ROWS", 25)
+    links = (unit(rows) @ unit(rows).T >= 0.93).sum() - 1600
+    assert links >= 1600 and sum(r.n_links for r in vectors.link_vectors(frame).collect()) >= 0.96 * links
+
+
 def test_toxicity_learns_marked_words(spark, labels, no_docs):
     rows = [(i, f"plain words number {i} " + ("awfulword " if i % 3 == 0 else "") + "and more", 1, int(i % 3 == 0)) for i in range(300)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
