@@ -143,6 +143,21 @@ def test_repeated_passages_are_cut(docs, no_docs):
     assert passages.cut_repeats(no_docs).count() == 0
 
 
+def test_passages_are_compared_with_one_document(spark):
+    rng = random.Random(9)
+    line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(25))
+    rows, mixed, swapped = [], [], []
+    for k in range(0, 200, 10):
+        a, b, c, d = line(), line(), line(), line()
+        rows += [(k, f"{a} {b}"), (k + 1, f"{c} {d}"), (k + 2, f"{line()} {b}"), (k + 3, f"{d} {line()}"), (k + 4, f"{a} {c}"), (k + 5, f"{b} {a}")]
+        mixed.append(k + 4)
+        swapped.append(k + 5)
+    found = {r.id: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not set(mixed) & set(found)
+    # Two lines in the other order still have most of their shingles in one earlier passage.
+    assert len(set(swapped) & set(found)) >= 18 and all(found[i].earlier_id == i - 5 for i in swapped if i in found)
+
+
 def test_byte_repeats(docs, no_docs, texts):
     got, earlier = by_id(repeats.remove_repeats(docs)), set()
     for i in sorted(texts):
