@@ -31,6 +31,12 @@ EDGE_URL = r'req="[A-Z]+ (/[^ "]*)'
 EDGE_STATUS = r" status=(\d{3})(?:[^0-9]|\z)"
 EDGE_RESP_TIME = r" rt=(\d+(?:\.\d+)?)"
 
+# Date and clock, decimals of the second and UTC offset, from the same place in a line as its time of day.
+ACCESS_INSTANT = r'^[^"]*\[(\d{2}/[A-Za-z]{3}/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?( [+-]\d{4})?'
+EDGE_INSTANT = r"ts=(\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?([+-]\d{2}:\d{2}|Z)?"
+ACCESS_STAMP_LAYOUT = "dd/MMM/yyyy:HH:mm:ss"
+EDGE_STAMP_LAYOUT = "yyyy-MM-dd'T'HH:mm:ss"
+
 
 def strip_final_cr(value: Column) -> Column:
     """The line without one trailing carriage return (CRLF files)."""
@@ -68,3 +74,21 @@ def second_of_day(time_of_day: Column) -> Column:
 def dash_is_null(c: Column) -> Column:
     """NULL for the '-' placeholder a log writes for an unknown value."""
     return F.when(c == F.lit("-"), F.lit(None).cast("string")).otherwise(c)
+
+
+def clock_micros(value: Column, pattern: str, layout: str) -> Column:
+    """The written date and clock as microseconds, as if written in UTC; NULL for a date that does not exist."""
+    clock = F.try_to_timestamp(F.concat(extract(value, pattern, 1), F.lit(" +0000")), F.lit(f"{layout} Z"))
+    decimals = F.coalesce(F.concat(F.lit("0"), extract(value, pattern, 2)).try_cast("double"), F.lit(0.0))
+    return F.unix_micros(clock) + F.round(decimals * 1_000_000).cast("long")
+
+
+def offset_micros(offset: Column) -> Column:
+    """Microseconds of a UTC offset written ``+hhmm``, ``+hh:mm`` or ``Z``."""
+    minutes = F.substring(offset, 2, 2).try_cast("long") * 60 + F.substring(offset, -2, 2).try_cast("long")
+    return F.when(offset == "Z", 0).otherwise(F.when(offset.startswith("-"), -minutes).otherwise(minutes) * 60_000_000)
+
+
+def seconds_as_millis(text: Column) -> Column:
+    """Milliseconds of a time written in seconds; the shift of the decimal point is exact."""
+    return F.concat(text, F.lit("e3")).try_cast("double")

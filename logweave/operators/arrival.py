@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions import fields as fx
+from logweave.operators.parse import parse_access_log, parse_edge_log
 from logweave.sources.lines import distinct_lines
 
 # The last valid written stamp before the request, with its UTC offset.
@@ -56,33 +57,6 @@ def file_arrival_delays(delays: DataFrame) -> DataFrame:
     )
 
 
-# Stamp, decimals of the second and UTC offset, from the same place in a line as its time of day.
-ACCESS_INSTANT = r'^[^"]*\[(\d{2}/[A-Za-z]{3}/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?( [+-]\d{4})?'
-EDGE_INSTANT = r"ts=(\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?([+-]\d{2}:\d{2}|Z)?"
-
-
-def _offset_micros(offset: F.Column) -> F.Column:
-    """Microseconds of a UTC offset written ``+hhmm``, ``+hh:mm`` or ``Z``."""
-    minutes = F.substring(offset, 2, 2).try_cast("long") * 60 + F.substring(offset, -2, 2).try_cast("long")
-    return F.when(offset == "Z", 0).otherwise(F.when(offset.startswith("-"), -minutes).otherwise(minutes) * 60_000_000)
-
-
-def _stamped(lines: DataFrame, pattern: str, layout: str) -> DataFrame:
-    """Per distinct line: arrival and written clock in microseconds, and the written offset."""
-    v = fx.strip_final_cr(F.col("value"))
-    clock = F.try_to_timestamp(F.concat(fx.extract(v, pattern, 1), F.lit(" +0000")), F.lit(f"{layout} Z"))
-    decimals = F.coalesce(F.concat(F.lit("0"), fx.extract(v, pattern, 2)).try_cast("double"), F.lit(0.0))
-    return distinct_lines(
-        lines.select(
-            "file",
-            "offset",
-            F.unix_micros("received_at").alias("received"),
-            (F.unix_micros(clock) + F.round(decimals * 1_000_000).cast("long")).alias("clock"),
-            F.trim(fx.extract(v, pattern, 3)).alias("written_offset"),
-        )
-    )
-
-
 def host_clock_skew(access_lines: DataFrame, edge_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per host: lines, lines with a written instant, those received before it, and the largest lead in seconds.
 
@@ -90,10 +64,10 @@ def host_clock_skew(access_lines: DataFrame, edge_lines: DataFrame, manifest: Da
     with.  Every listed host has a row; lines of files that are not listed
     count under host NULL.
     """
-    lines = _stamped(access_lines, ACCESS_INSTANT, "dd/MMM/yyyy:HH:mm:ss").unionByName(
-        _stamped(edge_lines, EDGE_INSTANT, "yyyy-MM-dd'T'HH:mm:ss")
-    )
-    offset = _offset_micros(F.coalesce("written_offset", "tz_offset"))
+    stamp, keep = ("clock", "written_offset"), ("received_at",)
+    access, edge = parse_access_log(access_lines, keep, stamp), parse_edge_log(edge_lines, keep, stamp)
+    lines = distinct_lines(access).unionByName(distinct_lines(edge)).withColumn("received", F.unix_micros("received_at"))
+    offset = fx.offset_micros(F.coalesce("written_offset", "tz_offset"))
     leads = lines.join(manifest.select("file", "host", "tz_offset"), "file", "left").select(
         "host", F.lit(1).alias("line"), (F.col("clock") - offset - F.col("received")).alias("lead")
     )

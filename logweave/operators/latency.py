@@ -7,7 +7,7 @@ results are kept as sums and counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators.buckets import fill_hours, hour_means, with_totals
@@ -40,3 +40,24 @@ def url_hourly_avg(timings: DataFrame) -> DataFrame:
 def with_totals_url_hour_avg(timings: DataFrame) -> DataFrame:
     """Mean per URL and hour, plus one row per URL (hour NULL) with its overall mean."""
     return with_totals(timings, "url", "hour", _mean())
+
+
+#: Percentiles reported beside the mean.
+PERCENTS = (50, 95, 99)
+
+
+def latency_percentiles(timings: DataFrame, keys: tuple[str, ...] = ("url", "source")) -> DataFrame:
+    """Requests, mean and exact percentiles of ``millis`` for each combination of ``keys``.
+
+    A percentile is the smallest time that at least so many percent of the
+    lines do not exceed.  Equal times are counted before they are put in
+    order, so a busy URL costs one row for each different time.
+    """
+    counts = timings.groupBy(*keys, "millis").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*keys)
+    reached = F.sum("n").over(group.orderBy("millis").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.withColumn("reached", reached).withColumn("total", F.sum("n").over(group))
+    percentiles = [F.min(F.when(F.col("reached") * 100 >= F.col("total") * p, F.col("millis"))).alias(f"p{p}_ms") for p in PERCENTS]
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("requests"), (F.sum(F.col("millis") * F.col("n")) / F.sum("n")).alias("mean_ms"), *percentiles
+    )

@@ -16,7 +16,7 @@ run before that shuffle too, on the computed fields (see ``_typed_rows``).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ from logweave.functions import fields as fx
 from logweave.sources.lines import LINE_KEYS, distinct_lines
 
 LOG_FIELDS = ("ip", "time_of_day", "hour", "url", "status", "resp_time")
+# Read on request only: the written clock in microseconds, the UTC offset written behind it, and the
+# response time in milliseconds, whichever unit the line writes it in.
+TIMING_FIELDS = ("clock", "written_offset", "millis")
 
 
 def extract_fields(lines: DataFrame, pattern: str, columns: Sequence[str]) -> DataFrame:
@@ -52,9 +55,9 @@ def _typed_rows(lines: DataFrame, keep: Sequence[str], exprs: dict, fields: Sequ
     """
     unknown = [f for f in fields if f not in exprs]
     if unknown:
-        raise ValueError(f"unknown fields {unknown}; choose from {LOG_FIELDS}")
+        raise ValueError(f"unknown fields {unknown}; choose from {tuple(exprs)}")
     carried = [F.col(k) for k in LINE_KEYS if k in lines.columns] + [F.col(k) for k in keep]
-    ordered = [f for f in LOG_FIELDS if f in fields]
+    ordered = [f for f in exprs if f in fields]
     parsed = F.struct(*[exprs[f]().alias(f) for f in ordered])
     return lines.select(*carried, F.inline(F.array(parsed)))
 
@@ -63,6 +66,10 @@ def _access_exprs(v) -> dict:
     def time_of_day():
         return fx.extract(v, fx.ACCESS_TIME)
 
+    def millis():
+        text = fx.extract(v, fx.ACCESS_RESP_TIME)
+        return F.when(text.contains("."), fx.seconds_as_millis(text)).otherwise(text.try_cast("double"))
+
     return {
         "ip": lambda: fx.extract(v, fx.ACCESS_IP),
         "time_of_day": time_of_day,
@@ -70,6 +77,9 @@ def _access_exprs(v) -> dict:
         "url": lambda: fx.url_path(v, fx.ACCESS_URL),
         "status": lambda: fx.extract(v, fx.ACCESS_STATUS).try_cast("int"),
         "resp_time": lambda: fx.extract(v, fx.ACCESS_RESP_TIME).try_cast("double"),
+        "clock": lambda: fx.clock_micros(v, fx.ACCESS_INSTANT, fx.ACCESS_STAMP_LAYOUT),
+        "written_offset": lambda: F.trim(fx.extract(v, fx.ACCESS_INSTANT, 3)),
+        "millis": millis,
     }
 
 
@@ -84,6 +94,9 @@ def _edge_exprs(v) -> dict:
         "url": lambda: fx.url_path(v, fx.EDGE_URL),
         "status": lambda: fx.extract(v, fx.EDGE_STATUS).try_cast("int"),
         "resp_time": lambda: fx.extract(v, fx.EDGE_RESP_TIME).try_cast("double"),
+        "clock": lambda: fx.clock_micros(v, fx.EDGE_INSTANT, fx.EDGE_STAMP_LAYOUT),
+        "written_offset": lambda: fx.extract(v, fx.EDGE_INSTANT, 3),
+        "millis": lambda: fx.seconds_as_millis(fx.extract(v, fx.EDGE_RESP_TIME)),
     }
 
 
@@ -149,6 +162,26 @@ def edge_log(
     return _log(parse_edge_log(lines, fields=fields), require)
 
 
+def timed_log(
+    lines: DataFrame,
+    manifest: DataFrame,
+    fields: Sequence[str],
+    require: Iterable[str] = (),
+    parse: Callable[..., DataFrame] = parse_access_log,
+) -> DataFrame:
+    """``fields`` of every distinct line that has a written instant ``at``, in microseconds since 1970 UTC.
+
+    A clock written without a UTC offset is read with the one that ``manifest``
+    gives for its file.  ``require`` works as in ``access_log``.
+    """
+    parsed = parse(lines, fields=("clock", "written_offset", *fields))
+    offset = fx.offset_micros(F.coalesce("written_offset", "tz_offset"))
+    timed = parsed.join(manifest.select("file", "tz_offset"), "file", "left").select(
+        *LINE_KEYS, (F.col("clock") - offset).alias("at"), *fields
+    )
+    return distinct_lines(timed.dropna(subset=["at", *require]))
+
+
 def drop_unreadable(log: DataFrame) -> DataFrame:
     """Rows with at least one readable field; lines with all six NULL are junk."""
     return log.dropna(how="all", subset=list(LOG_FIELDS))

@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweave.operators import arrival, edge, latency, status, traffic
+from logweave.operators import arrival, edge, latency, sessions, status, traffic
 from logweave.operators.hits import JOB_FIELDS, ip_hits, status_hits, url_hits, url_timings
-from logweave.operators.parse import access_log, edge_log, extract_fields
+from logweave.operators.parse import access_log, edge_log, extract_fields, timed_log
 from logweave.plans import checks, combined, incremental, jobs, legacy
 from logweave.plans.workspace import fresh_folder
+from logweave.sinks.text import write_log_files
 from logweave.sources.lines import distinct_lines, load_table, select_files
 
 ACCESS = "access_lines"
@@ -45,6 +47,10 @@ def _edge_job_log(spark: SparkSession, folder: str, job: str) -> DataFrame:
     return edge_log(_lines(spark, folder, EDGE), columns=fields)
 
 
+def _timed(spark: SparkSession, folder: str, fields: tuple[str, ...], require: tuple[str, ...]) -> DataFrame:
+    return timed_log(_lines(spark, folder), load_table(spark, folder, MANIFEST), fields, require)
+
+
 # -- sources and parsing ---------------------------------------------------
 
 
@@ -144,6 +150,16 @@ def with_totals_ip_hour(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.with_totals_ip_hour(ip_hits_query(spark, folder))
 
 
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each client: start, end, requests and different URLs."""
+    return sessions.visitor_sessions(_timed(spark, folder, ("ip", "url"), ("ip",)))
+
+
+def next_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What visitors request next from each page, and where visits end."""
+    return sessions.next_pages(_timed(spark, folder, ("ip", "url"), ("ip",)))
+
+
 def traffic_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
     return status.traffic_vs_usual(_lines(spark, folder))
 
@@ -184,6 +200,14 @@ def with_totals_url_hour_avg(spark: SparkSession, folder: str) -> DataFrame:
     return latency.with_totals_url_hour_avg(url_timings_query(spark, folder))
 
 
+def url_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and percentiles of the response time in milliseconds per URL, at the origin and at the edge."""
+    fields = (*JOB_FIELDS["latency"], "millis")
+    logs = {"origin": access_log(_lines(spark, folder), fields, fields), "edge": edge_log(_lines(spark, folder, EDGE), fields, fields)}
+    origin, edges = (log.select("url", F.lit(source).alias("source"), "millis") for source, log in logs.items())
+    return latency.latency_percentiles(origin.unionByName(edges))
+
+
 # -- reports ---------------------------------------------------------------
 
 
@@ -223,6 +247,15 @@ def run_all(spark: SparkSession, folder: str, path: str | None = None) -> DataFr
     )
 
 
+def rebuild_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log file written back as text, with its lines, bytes and holes."""
+    access, edges = (
+        _lines(spark, folder, t).select(F.lit(layout).alias("layout"), "file", "offset", "value")
+        for t, layout in ((ACCESS, "access"), (EDGE, "edge"))
+    )
+    return write_log_files(access.unionByName(edges), fresh_folder(spark, "rebuilt_logs"))
+
+
 def legacy_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     return legacy.legacy_latency_report(_lines(spark, folder))
 

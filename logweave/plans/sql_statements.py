@@ -373,6 +373,72 @@ FROM hours h LEFT JOIN (
 GROUP BY h.hour
 """
 
+# The typed access log with its written instants (UTC) and response times in milliseconds.
+TIMED_LOG_SQL = ACCESS_LOG_SQL + r""", stamped AS (
+  SELECT file, "offset",
+    regexp_extract(value, '^[^"]*\[(\d{2}/[A-Za-z]{3}/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?( [+-]\d{4})?',
+      ['clock', 'decimals', 'utc']) AS s,
+    nullif(regexp_extract(regexp_replace(value, '\r\z', ''), '^[^"]*"[^"]*"\D*\d{3} (?:\d+|-) (\d+(?:\.\d+)?)', 1), '') AS time
+  FROM lines
+), dated AS (
+  SELECT t.file, t."offset", try_strptime(s.clock, '%d/%b/%Y:%H:%M:%S') + to_microseconds(CAST(
+      round(coalesce(TRY_CAST('0' || s.decimals AS DOUBLE), 0) * 1000000) AS BIGINT)) AS clock,
+    coalesce(nullif(trim(s.utc), ''), tz_offset) AS utc,
+    CASE WHEN contains(time, '.') THEN TRY_CAST(time || 'e3' AS DOUBLE) ELSE TRY_CAST(time AS DOUBLE) END AS millis
+  FROM stamped t LEFT JOIN log_files USING (file)
+), timed AS (
+  SELECT log.*, millis, clock - to_minutes(CAST(CASE WHEN utc LIKE '-%' THEN -1 ELSE 1 END
+      * (60 * CAST(substr(utc, 2, 2) AS INTEGER) + CAST(substr(utc, -2) AS INTEGER)) AS BIGINT)) AS instant
+  FROM log JOIN dated USING (file, "offset")
+)
+"""
+
+_VISITS_CTE = """, begun AS (
+  SELECT *, coalesce(instant - lag(instant) OVER (PARTITION BY ip ORDER BY instant, file, "offset") > INTERVAL 30 MINUTE, true) AS begins
+  FROM timed WHERE ip IS NOT NULL AND instant IS NOT NULL
+), visits AS (
+  SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY ip ORDER BY instant, file, "offset") AS visit FROM begun
+)
+"""
+
+VISITOR_SESSIONS_SQL = TIMED_LOG_SQL + _VISITS_CTE + """
+SELECT ip, min(instant) AS started_at, max(instant) AS ended_at, count(*) AS requests, count(DISTINCT url) AS urls
+FROM visits GROUP BY ip, visit
+"""
+
+NEXT_PAGES_SQL = TIMED_LOG_SQL + _VISITS_CTE + r""", pages AS (
+  SELECT ip, visit, instant, file, "offset", regexp_extract(url, '^[^?#]*') AS page FROM visits WHERE url IS NOT NULL
+), steps AS (
+  SELECT page, lead(page) OVER (PARTITION BY ip, visit ORDER BY instant, file, "offset") AS next_page FROM pages
+)
+SELECT page, next_page, count(*) AS requests, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM steps GROUP BY page, next_page
+"""
+
+URL_LATENCY_PERCENTILES_SQL = TIMED_LOG_SQL + EDGE_LOG_SQL.replace("WITH", ",", 1) + r""", times AS (
+  SELECT url, 'origin' AS source, millis FROM timed
+  WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL
+  UNION ALL
+  SELECT url, 'edge', TRY_CAST(regexp_extract(t, ' rt=(\d+(?:\.\d+)?)', 1) || 'e3' AS DOUBLE)
+  FROM elog JOIN etxt USING (file, "offset") WHERE url IS NOT NULL AND hour IS NOT NULL AND resp_time IS NOT NULL
+)
+SELECT url, source, count(*) AS requests, avg(millis) AS mean_ms, quantile_disc(millis, 0.5) AS p50_ms,
+  quantile_disc(millis, 0.95) AS p95_ms, quantile_disc(millis, 0.99) AS p99_ms
+FROM times GROUP BY url, source
+"""
+
+REBUILD_LOG_FILES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT 'access' AS layout, file, "offset", strlen(value) + 1 AS size FROM access_lines
+  UNION ALL
+  SELECT DISTINCT 'edge', file, "offset", strlen(value) + 1 FROM edge_lines
+), placed AS (
+  SELECT *, coalesce(lag("offset" + size) OVER (PARTITION BY layout, file ORDER BY "offset"), 0) AS expected FROM lines
+)
+SELECT file, layout, count(*) AS lines, CAST(sum(size) AS BIGINT) AS bytes, count(*) FILTER (WHERE "offset" <> expected) AS gaps
+FROM placed GROUP BY file, layout
+"""
+
 # Query name to statement.  Stored tables kept by batches or by a stream
 # must end equal to the batch query over the whole table.
 STATEMENTS = {
@@ -424,4 +490,8 @@ STATEMENTS = {
     "stream_status_hourly": STATUS_HOURLY_SQL,
     "stream_url_second_counts": URL_SECOND_COUNTS_SQL,
     "stream_url_hour_avg": URL_HOUR_AVG_SQL,
+    "visitor_sessions": VISITOR_SESSIONS_SQL,
+    "next_pages": NEXT_PAGES_SQL,
+    "url_latency_percentiles": URL_LATENCY_PERCENTILES_SQL,
+    "rebuild_log_files": REBUILD_LOG_FILES_SQL,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 TABLES = ("access_lines", "edge_lines", "log_files")
 
@@ -18,7 +19,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _rows(df: pd.DataFrame) -> list:
     df = df.copy()
     for c in df.columns:
-        if str(df[c].dtype).startswith("float"):
+        if str(df[c].dtype).startswith("datetime"):
+            df[c] = df[c].astype("datetime64[us]").astype("int64")
+        elif str(df[c].dtype).startswith("float"):
             df[c] = df[c].round(9)
         elif df[c].dtype == object:
             df[c] = df[c].map(lambda v: tuple(v) if v is not None and not isinstance(v, str) and hasattr(v, "__len__") else v)
@@ -27,7 +30,9 @@ def _rows(df: pd.DataFrame) -> list:
 
 
 def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
-    got = spark_df.toPandas()
+    # Instants are compared in UTC, whatever the session's time zone.
+    instants = [c for c, kind in spark_df.dtypes if kind == "timestamp"]
+    got = spark_df.withColumns({c: F.unix_micros(c) for c in instants}).toPandas()
     exp = con.sql(sql).df()
     if list(got.columns) != list(exp.columns):
         return False, f"columns {list(got.columns)} != {list(exp.columns)}"

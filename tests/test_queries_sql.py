@@ -54,6 +54,10 @@ QUERIES = {
     "merge_ip_hour_counts": q.merge_ip_hour_counts,
     "merge_status_hour_counts": q.merge_status_hour_counts,
     "merge_url_hour_avg": q.merge_url_hour_avg,
+    "visitor_sessions": q.visitor_sessions,
+    "next_pages": q.next_pages,
+    "url_latency_percentiles": q.url_latency_percentiles,
+    "rebuild_log_files": q.rebuild_log_files,
 }
 
 

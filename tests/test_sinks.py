@@ -14,7 +14,7 @@ from logweave.plans import jobs
 from logweave.plans.jobs import run_all, write_ip_report
 from logweave.plans.reports import ip_report, status_report, url_report
 from logweave.operators.hits import status_hits
-from logweave.sinks.text import write_report, write_reports_by_key
+from logweave.sinks.text import write_log_files, write_report, write_reports_by_key
 from logweave.sources.lines import read_log_files
 
 # Made-up log lines for the test.
@@ -121,3 +121,22 @@ def test_read_log_files_plain_compressed_nested(spark, tmp_path):
     assert len(rows) == 4
     assert sum(1 for r in rows if r.file.endswith("deep.log.gz")) == 2
     assert access_log(read_log_files(spark, str(root)), columns=("status",)).where("status = 404").count() == 1
+
+
+def test_log_files_are_written_back_byte_for_byte(spark, tmp_path):
+    # Made-up log text for the test: blank lines, carriage returns, wide characters, a hole, and every line delivered twice.
+    texts = {"/logs/a.log.gz": "one\r\n\n  \nžluť 日本 😀\nend\n", "/logs/b c=%2F.log": "x\n" * 500, "/logs/gone.log": "first\nlost\nlast\n"}
+    rows = []
+    for file, text in texts.items():
+        at = 0
+        for line in text.split("\n")[:-1]:
+            if line != "lost":
+                rows.append(("edge" if "gone" in file else "access", file, at, line))
+            at += len(line.encode()) + 1
+    lines = spark.createDataFrame(rows[::-1] + rows, "layout string, file string, offset long, value string").repartition(5)
+    out = str(tmp_path / "out")
+    got = {r.file: (r.layout, r.lines, r.bytes, r.gaps) for r in write_log_files(lines, out).collect()}
+    assert got == {"/logs/a.log.gz": ("access", 5, len(texts["/logs/a.log.gz"].encode()), 0), "/logs/b c=%2F.log": ("access", 500, 1000, 0), "/logs/gone.log": ("edge", 2, 11, 1)}
+    for row in spark.read.parquet(f"{out}/manifest").collect():
+        (part,) = (tmp_path / "out" / "files" / f"layout={row.layout}" / f"folder={row.folder}").glob("part-*.txt")
+        assert part.read_bytes().decode() == texts[row.file].replace("lost\n", "")
