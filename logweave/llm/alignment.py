@@ -9,15 +9,19 @@ for the many documents in a task's hands.
 Linked pairs are counted by documents over the whole corpus.  The different
 pairs get a minimal perfect hash, so counts are dense vectors without keys,
 which are summed in a tree.  A hash says nothing about pairs that it was not
-built from, so the keys are stored as well and compared.  A second pass
-aligns the documents again and looks the counts up.  Vocabularies bound the number of
+built from, so the keys are stored as well and compared.  A second pass aligns
+the documents again and looks the counts up.  Vocabularies bound the number of
 pairs, and with it all tables, whatever the size of the corpus.
+
+Encoding costs far more than aligning, so it is done once and its tokens are
+kept in the shared folder for both passes.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -25,6 +29,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +43,8 @@ BLOCK_BYTES = 16 << 20
 PIECES_AT_ONCE = 2000
 #: Most buckets of pairs: two vocabularies of 50,000 and 32,000 tokens then have under a million pairs in each.
 MOST_BITS = 11
+#: Most tasks that go through the encoded blocks.
+MOST_TASKS = 100_000
 #: Count vectors that are summed at once.
 FAN = 16
 #: Document and pair combinations that are compared at once.
@@ -82,9 +89,10 @@ class TokenPair:
 
     def encode(self, groups: list[list[str]]) -> tuple[list[np.ndarray], list[np.ndarray], list[bool]]:
         """Both tokenizers' ids of each group of pieces, and for every piece whether both spell its bytes."""
-        texts = [" " + " ".join(group) for group in groups]
         ids_a, ids_b, spelled = [], [], []
-        for group, text, a, b in zip(groups, texts, self.a.encode_batch_fast(texts, add_special_tokens=False), self.b.encode([t[1:] for t in texts], num_threads=1), strict=True):
+        for group in groups:
+            text = " " + " ".join(group)
+            (a,), b = self.a.encode_batch_fast([text], add_special_tokens=False), self.b.encode(text[1:])
             a, data = a.ids, text.encode()
             if b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b)):
                 found = [np.array(a, np.int64)], [np.array(b, np.int64)], [True] * len(group)
@@ -103,33 +111,48 @@ def token_pair(folder: str) -> TokenPair:
     return TokenPair(folder)
 
 
+class Numbers(dict):
+    """Numbers different keys from 0 on as they are asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 def _ends(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
 
+def _ends_by_column(table: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros((1, table.shape[1]), np.int64), np.cumsum(table, axis=0)])
+
+
 def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """``size`` whole numbers from each start on."""
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
 
+def encoded(pieces: list[str], tokens: TokenPair) -> tuple[np.ndarray, ...]:
+    """Where each piece's row is, and all rows' bytes (0 where they cannot be spelled) and tokens."""
+    # A piece that ends in white space can only end a text, and would grow together with the next one.
+    open_end = np.fromiter((p[-1:].isspace() for p in pieces), bool, len(pieces))
+    closed = np.flatnonzero(~open_end)
+    order = np.concatenate([closed, np.flatnonzero(open_end)])
+    row = np.empty(len(pieces), np.int64)
+    row[order] = np.arange(len(pieces))
+    groups = [[pieces[i] for i in closed[k : k + PIECES_AT_ONCE]] for k in range(0, len(closed), PIECES_AT_ONCE)]
+    ids_a, ids_b, spelled = tokens.encode(groups + [[pieces[i]] for i in order[len(closed) :]])
+    size = np.fromiter((len(pieces[i].encode()) + 1 for i in order), np.int64, len(order))
+    return row, size * np.array(spelled, bool), *(np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (ids_a, ids_b))
+
+
 class AlignedPieces:
-    """Tokens, groups and links of different pieces; ``row`` is where each piece given stands."""
-
-    def __init__(self, pieces: list[str], tokens: TokenPair):
-        # A piece that ends in white space can only end a text, and would grow together with the next one.
-        open_end = np.fromiter((p[-1:].isspace() for p in pieces), bool, len(pieces))
-        closed = np.flatnonzero(~open_end)
-        order = np.concatenate([closed, np.flatnonzero(open_end)])
-        self.row = np.empty(len(pieces), np.int64)
-        self.row[order] = np.arange(len(pieces))
-        groups = [[pieces[i] for i in closed[k : k + PIECES_AT_ONCE]] for k in range(0, len(closed), PIECES_AT_ONCE)]
-        ids_a, ids_b, spelled = tokens.encode(groups + [[pieces[i]] for i in order[len(closed) :]])
-        self.spelled = np.array(spelled, bool)
-        self.a, self.b = (np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (ids_a, ids_b))
-
-        size = np.fromiter((len(pieces[i].encode()) + 1 for i in order), np.int64, len(order))
-        good = np.flatnonzero(self.spelled)
-        end_a, end_b = np.cumsum(tokens.a_size[self.a]), np.cumsum(tokens.b_size[self.b])
+    """Tokens, groups and links of different pieces."""
+
+    def __init__(self, size: np.ndarray, a: np.ndarray, b: np.ndarray, tokens: TokenPair):
+        self.rows, self.a, self.b = len(size), a, b
+        good = np.flatnonzero(size)
+        end_a, end_b = np.cumsum(tokens.a_size[a]), np.cumsum(tokens.b_size[b])
         ends = np.intersect1d(end_a, end_b, assume_unique=True)
         self.piece = good[np.searchsorted(np.cumsum(size[good]), ends)]  # of each group
         self.group_a, self.group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
@@ -144,7 +167,7 @@ class AlignedPieces:
 
     def tallies(self, counts: np.ndarray, best: np.ndarray) -> np.ndarray:
         """The columns of ``TALLIES`` for every row, from the corpus-wide count of each pair and of each a token's best one."""
-        out = np.zeros((len(self.row), len(TALLIES)), np.int64)
+        out = np.zeros((self.rows, len(TALLIES)), np.int64)
         top = counts == best[(self.pairs >> np.uint64(32)).astype(np.int64)]
         per_group = (self.in_a, self.in_b, np.ones(len(self.piece), np.int64), self.in_a * self.in_b)
         for column, values in enumerate(per_group):
@@ -161,53 +184,69 @@ class AlignedPieces:
         ids[at_a], ids[at_b] = self.a, self.b
         marks[at_a[self.first_a[1:] - 1]], marks[at_b[self.first_b[1:] - 1]] = "|", ";"
         shown = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array(marks), "")
-        held = np.zeros(len(self.row), np.int64)
+        held = np.zeros(self.rows, np.int64)
         np.add.at(held, self.piece, self.in_a + self.in_b)
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(_ends(held), pa.int32()), shown), "").to_pylist()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], tokens: TokenPair) -> Iterator[tuple[list, np.ndarray, np.ndarray, AlignedPieces]]:
-    """Documents' ids, rows of all their pieces, each document's first one (with a closing total), and the aligned pieces.
+def _blocks(batches: Iterator[pa.RecordBatch], tokens: TokenPair) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Documents' ids, and numbers that hold their texts: each document's first piece (with a closing total), rows of all pieces, the rows' bytes and tokens.
 
     Documents that a tokenizer cannot spell have no pieces.
     """
 
-    def block() -> tuple[list, np.ndarray, np.ndarray, AlignedPieces]:
-        aligned = AlignedPieces(list(number), tokens)
-        rows, sizes = aligned.row[np.concatenate(numbers)], np.array([len(n) for n in numbers])
-        doc = np.repeat(np.arange(len(ids)), sizes)
-        whole = np.bincount(doc[~aligned.spelled[rows]], minlength=len(ids)) == 0
-        return ids, rows[whole[doc]], _ends(sizes * whole), aligned
+    def block() -> tuple[pa.Array, list[np.ndarray]]:
+        row, size, a, b = encoded(list(number), tokens)
+        rows, counts = row[np.concatenate(numbers)], np.array([len(n) for n in numbers])
+        doc = np.repeat(np.arange(len(counts)), counts)
+        whole = np.bincount(doc[size[rows] == 0], minlength=len(counts)) == 0
+        return pa.concat_arrays(ids), [_ends(counts * whole), rows[whole[doc]], size, a, b]
 
-    ids, numbers, number, held = [], [], {}, 0
+    ids, numbers, number, held = [], [], Numbers(), 0
     for batch in batches:
-        for id_, text in zip(batch.column(0), batch.column(1)):
+        for i, text in enumerate(batch.column(1)):
             text = text.as_py()
             pieces = pieces_of(text)
-            ids.append(id_.as_py())
-            numbers.append(np.fromiter((number.setdefault(p, len(number)) for p in pieces), np.int64, len(pieces)))
+            ids.append(batch.column(0)[i : i + 1])
+            numbers.append(np.fromiter(map(number.__getitem__, pieces), np.int64, len(pieces)))
             held += len(text or "")
             if held >= BLOCK_BYTES:
                 yield block()
-                ids, numbers, number, held = [], [], {}, 0
+                ids, numbers, number, held = [], [], Numbers(), 0
     if ids:
         yield block()
 
 
+def save(path: str, arrays: list[np.ndarray]) -> None:
+    """Write arrays of numbers as one compressed file, visible only once it is whole."""
+    system, path = arrow_fs.FileSystem.from_uri(path)
+    with system.open_output_stream(path + ".part", compression="zstd") as out:
+        out.write(np.array([len(arrays), *map(len, arrays)], np.int64).tobytes())
+        for array in arrays:
+            out.write(lookup.planes(np.ascontiguousarray(array, np.int32)))
+    system.move(path + ".part", path)
+
+
+def load(path: str) -> list[np.ndarray]:
+    system, path = arrow_fs.FileSystem.from_uri(path)
+    with system.open_input_stream(path, compression="zstd") as source:
+        sizes = np.frombuffer(source.read(8 * int.from_bytes(source.read(8), "little")), np.int64)
+        planes = (np.frombuffer(source.read(4 * n), np.uint8).reshape(4, -1).T for n in sizes)
+        return [np.ascontiguousarray(p).view(np.int32).ravel().astype(np.int64) for p in planes]
+
+
 def documents_with_pair(rows: np.ndarray, firsts: np.ndarray, aligned: AlignedPieces) -> np.ndarray:
     """In how many documents each pair is linked."""
-    n_pairs, n_rows = max(1, len(aligned.pairs)), len(aligned.row)
-    piece, pair = np.divmod(np.unique(aligned.link_piece * n_pairs + aligned.link), n_pairs)
-    at, counts = np.searchsorted(piece, np.arange(n_rows + 1)), np.zeros(len(aligned.pairs), np.int64)
-    weight, start = _ends(np.diff(at)[rows]), 0
-    while start < len(firsts) - 1:
-        stop = max(start + 1, int(np.searchsorted(weight[firsts], weight[firsts[start]] + COMBINATIONS, "right")) - 1)
-        doc = np.repeat(np.arange(stop - start), np.diff(firsts[start : stop + 1]))
-        doc, row = np.divmod(np.unique(doc * n_rows + rows[firsts[start] : firsts[stop]]), n_rows)
-        size = at[row + 1] - at[row]
-        linked = np.unique(np.repeat(doc, size) * n_pairs + pair[_spread(at[row], size)]) % n_pairs
-        counts += np.bincount(linked, minlength=len(counts))
-        start = stop
+    n_pairs, at = len(aligned.pairs), np.searchsorted(aligned.link_piece, np.arange(aligned.rows + 1))
+    counts, together = np.zeros(n_pairs, np.int64), max(1, COMBINATIONS // max(1, n_pairs))
+    for first in range(0, len(firsts) - 1, together):
+        edges = firsts[first : first + together + 1]
+        row = rows[edges[0] : edges[-1]]
+        links = at[row + 1] - at[row]
+        doc = np.repeat(np.repeat(np.arange(len(edges) - 1), np.diff(edges)), links)
+        linked = np.zeros((len(edges) - 1, n_pairs), bool)
+        linked[doc, aligned.link[_spread(at[row], links)]] = True
+        counts += linked.sum(axis=0)
     return counts
 
 
@@ -264,20 +303,36 @@ def _fold(rows: DataFrame, nodes: int, combine: Callable[[pa.Table], tuple[np.nd
     return rows
 
 
-def count_pairs(docs: DataFrame, tokenizers: str) -> tuple[str, int]:
-    """Folder and bucket bits of the corpus-wide document counts of all linked pairs, from ``(id, text)`` rows."""
-    bits, folder = min(MOST_BITS, lookup.bucket_bits(docs, "text")), lookup.new_folder(docs, "token_pairs")
-    none = np.zeros(0, np.uint64)
+def encode_documents(docs: DataFrame, tokenizers: str) -> DataFrame:
+    """Encode ``(id, text)`` rows once; each row of the result names a block's file and lists its documents."""
+    folder = lookup.new_folder(docs, "encoded_documents")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, arrays in _blocks(batches, token_pair(tokenizers)):
+            path = f"{folder}/{uuid.uuid4().hex}"
+            save(path, arrays)
+            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], names=["path", "ids"])
+
+    blocks = stored(docs.mapInArrow(write, f"path string, ids array<{docs.schema['id'].dataType.simpleString()}>"), "encoded_blocks")
+    return blocks.repartition(min(MOST_TASKS, max(1, blocks.count())), "path")
+
+
+def count_pairs(blocks: DataFrame, tokenizers: str) -> tuple[str, int]:
+    """Folder and bucket bits of the corpus-wide document counts of all linked pairs."""
+    folder, none = lookup.new_folder(blocks, "token_pairs"), np.zeros(0, np.uint64)
+    bits = min(MOST_BITS, max(lookup.FEWEST_BITS, blocks.count().bit_length()))
 
     def local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows, firsts, aligned in _blocks(batches, token_pair(tokenizers)):
+        for path in (p for batch in batches for p in batch.column("path").to_pylist()):
+            firsts, rows, *pieces = load(path)
+            aligned = AlignedPieces(*pieces, token_pair(tokenizers))
             counts = documents_with_pair(rows, firsts, aligned)
             keys, counts = aligned.pairs[counts > 0], counts[counts > 0]
             places = mix(keys)
             order = np.argsort(places)
             yield lookup.pack(keys[order], counts[order].astype(np.int32), bits, places[order])
 
-    found = stored(docs.mapInArrow(local_counts, lookup.PACKED), "local_pairs")
+    found = stored(blocks.mapInArrow(local_counts, lookup.PACKED), "local_pairs")
 
     def different(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(lookup.unpacked(table["keys"], np.uint64)), none
@@ -352,18 +407,21 @@ def align(docs: DataFrame, tokenizers: str | None = None, id_column: str = "doc_
     """
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
     known = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    folder, bits = count_pairs(known, tokenizers)
+    blocks = encode_documents(known, tokenizers)
+    folder, bits = count_pairs(blocks, tokenizers)
     schema = f"id {known.schema['id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in TALLIES)}, groups string"
-    id_type = pa.string() if known.schema["id"].dataType.simpleString() == "string" else None
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = lookup.mapped(folder, "best.counts", "int64")
-        for ids, rows, firsts, aligned in _blocks(batches, token_pair(tokenizers)):
+        for path, ids in (found for batch in batches for found in zip(batch.column("path").to_pylist(), batch.column("ids"))):
+            firsts, rows, *pieces = load(path)
+            aligned = AlignedPieces(*pieces, token_pair(tokenizers))
             tallies, texts = aligned.tallies(counts_of(folder, bits, aligned.pairs), best), aligned.texts()
             for k in range(0, len(ids), 1000):
                 edges = firsts[k : k + 1001]
-                sums = np.diff(np.concatenate([np.zeros((1, len(TALLIES)), np.int64), np.cumsum(tallies[rows[edges[0] : edges[-1]]], axis=0)])[edges - edges[0]], axis=0)
+                sums = _ends_by_column(tallies[rows[edges[0] : edges[-1]]])[edges - edges[0]]
                 groups = ["".join(map(texts.__getitem__, rows[a:b].tolist()))[:-1] for a, b in zip(edges[:-1], edges[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[k : k + 1000], id_type), *(pa.array(c) for c in sums.T.copy()), pa.array(groups, pa.string())], names=["id", *TALLIES, "groups"])
+                columns = [ids.values[k : k + 1000], *map(pa.array, np.diff(sums, axis=0).T.copy()), pa.array(groups, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", *TALLIES, "groups"])
 
-    return known.mapInArrow(look_up, schema)
+    return blocks.mapInArrow(look_up, schema)
