@@ -39,7 +39,7 @@ from logweave.plans.workspace import stored
 
 BYTE_TOKENS, PIECE_TOKENS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Text whose pieces are aligned together, and pieces that are encoded as one text.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 PIECES_AT_ONCE = 2000
 #: Most buckets of pairs: two vocabularies of 50,000 and 32,000 tokens then have under a million pairs in each.
 MOST_BITS = 11
