@@ -30,6 +30,7 @@ EDGE_TIME = r"ts=\d{4}-\d{2}-\d{2}T((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)"
 EDGE_URL = r'req="[A-Z]+ (/[^ "]*)'
 EDGE_STATUS = r" status=(\d{3})(?:[^0-9]|\z)"
 EDGE_RESP_TIME = r" rt=(\d+(?:\.\d+)?)"
+EDGE_CACHE_WORD = r" cache=([^ ]*)"
 
 # Date and clock, decimals of the second and UTC offset, from the same place in a line as its time of day.
 ACCESS_INSTANT = r'^[^"]*\[(\d{2}/[A-Za-z]{3}/\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?( [+-]\d{4})?'

@@ -97,6 +97,7 @@ def _edge_exprs(v) -> dict:
         "clock": lambda: fx.clock_micros(v, fx.EDGE_INSTANT, fx.EDGE_STAMP_LAYOUT),
         "written_offset": lambda: fx.extract(v, fx.EDGE_INSTANT, 3),
         "millis": lambda: fx.seconds_as_millis(fx.extract(v, fx.EDGE_RESP_TIME)),
+        "cache": lambda: fx.extract(v, fx.EDGE_CACHE_WORD),
     }
 
 

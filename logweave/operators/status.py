@@ -103,14 +103,19 @@ def with_totals_status_hour(hits: DataFrame) -> DataFrame:
 ACCESS_DATE = r'^[^"]*\[(\d{2}/[A-Za-z]{3}/\d{4}):(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d'
 
 
+def dated_hits(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``fields`` of every distinct line that has them all, with the ``date`` written in it; dates that do not exist are left out."""
+    date = F.try_to_timestamp(fx.extract(fx.strip_final_cr(F.col("value")), ACCESS_DATE), F.lit("dd/MMM/yyyy"))
+    parsed = parse_access_log(lines.withColumn("date", date.cast("date")), keep=("date",), fields=fields)
+    return distinct_lines(parsed.dropna(subset=["date", *fields]))
+
+
 def traffic_vs_usual(lines: DataFrame) -> DataFrame:
     """Requests and server errors of each hour of each written date, beside the median of that hour over all dates.
 
     Every date has 24 rows, idle hours as zero; a line whose date does not exist is left out.
     """
-    date = F.try_to_timestamp(fx.extract(fx.strip_final_cr(F.col("value")), ACCESS_DATE), F.lit("dd/MMM/yyyy"))
-    parsed = parse_access_log(lines.withColumn("date", date.cast("date")), keep=("date",), fields=("hour", "status"))
-    hits = distinct_lines(parsed.dropna(subset=["date", "hour", "status"]))
+    hits = dated_hits(lines, ("hour", "status"))
     error_hour = F.when(F.col("status").between(500, 599), F.col("hour"))
     daily = hits.groupBy("date").agg(hour_counts().alias("requests"), hour_counts(error_hour).alias("errors"))
     hourly = daily.select("date", F.posexplode(F.arrays_zip("requests", "errors")).alias("hour", "n")).select("date", "hour", "n.*")

@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import arrival, edge, latency, sessions, status, traffic
+from logweave.operators import arrival, edge, latency, load, nearest, networks, patterns, sessions, status, traffic, weekly
 from logweave.operators.hits import JOB_FIELDS, ip_hits, status_hits, url_hits, url_timings
-from logweave.operators.parse import access_log, edge_log, extract_fields, timed_log
+from logweave.operators.parse import access_log, edge_log, extract_fields, parse_edge_log, timed_log
 from logweave.plans import checks, combined, incremental, jobs, legacy
-from logweave.plans.workspace import fresh_folder
+from logweave.plans.workspace import fresh_folder, stored
 from logweave.sinks.text import write_log_files
 from logweave.sources.lines import distinct_lines, load_table, select_files
 
@@ -160,6 +160,22 @@ def next_pages(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.next_pages(_timed(spark, folder, ("ip", "url"), ("ip",)))
 
 
+def busiest_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks that send at least a hundredth of all requests, each without its busy parts."""
+    return networks.busiest_networks(access_log(_lines(spark, folder), ("ip",), ("ip",)))
+
+
+def weekly_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients per week, and how many came back from the week before, from one stored summary per date."""
+    return weekly.weekly_clients(stored(weekly.daily_clients(status.dated_hits(_lines(spark, folder), ("ip", "hour"))), "daily_clients"))
+
+
+def requests_in_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests each server works on at the same time, second by second."""
+    hosts = load_table(spark, folder, MANIFEST).select("file", "host")
+    return load.requests_in_flight(_timed(spark, folder, ("millis",), ("millis",)).join(hosts, "file", "left"))
+
+
 def traffic_vs_usual(spark: SparkSession, folder: str) -> DataFrame:
     return status.traffic_vs_usual(_lines(spark, folder))
 
@@ -184,6 +200,11 @@ def section_totals(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.section_totals(log)
 
 
+def url_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The site's page types: URLs that differ only in an id or a name become one pattern."""
+    return patterns.url_patterns(url_hits_query(spark, folder))
+
+
 def url_hour_avg(spark: SparkSession, folder: str) -> DataFrame:
     return latency.url_hour_avg(url_timings_query(spark, folder))
 
@@ -315,6 +336,12 @@ def edge_ip_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.ip_hourly(ip_hits(_edge_job_log(spark, folder, "client")))
 
 
+def cache_miss_origin_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cache miss beside the origin request behind it."""
+    edges = timed_log(_lines(spark, folder, EDGE), load_table(spark, folder, MANIFEST), ("url", "millis", "cache"), ("url", "cache"), parse_edge_log)
+    return nearest.cache_miss_origin_times(edges.where("cache = 'MISS'"), _timed(spark, folder, ("url", "millis"), ("url", "millis")))
+
+
 def cache_outcome_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Edge lines per cache outcome and hour of day, with the hour's hit ratio."""
     return edge.cache_outcome_hourly(edge.edge_cache_rows(_lines(spark, folder, EDGE)))

@@ -439,6 +439,51 @@ SELECT file, layout, count(*) AS lines, CAST(sum(size) AS BIGINT) AS bytes, coun
 FROM placed GROUP BY file, layout
 """
 
+# Counts every request in every second it touches, then joins seconds with equal counts.
+REQUESTS_IN_FLIGHT_SQL = TIMED_LOG_SQL + """, seconds AS (
+  SELECT host, unnest(range(CAST(floor(epoch_us(instant) / 1000000) AS BIGINT),
+    CAST(floor((epoch_us(instant) + floor(round(millis * 1000, 3))) / 1000000) AS BIGINT) + 1)) AS second
+  FROM timed LEFT JOIN log_files USING (file)
+  WHERE instant IS NOT NULL AND resp_time IS NOT NULL AND millis <= 2147483647
+), counted AS (
+  SELECT host, second, count(*) AS requests FROM seconds GROUP BY host, second
+), stretches AS (
+  SELECT *, second - row_number() OVER (PARTITION BY host, requests ORDER BY second) AS stretch FROM counted
+)
+SELECT host, make_timestamp(min(second) * 1000000) AS from_at, make_timestamp(max(second) * 1000000) AS to_at, requests
+FROM stretches GROUP BY host, requests, stretch
+"""
+
+WEEKLY_CLIENTS_SQL = TIMED_LOG_SQL + """, clients AS (
+  SELECT DISTINCT CAST(date_trunc('week', clock) AS DATE) AS week, ip FROM log JOIN dated USING (file, "offset")
+  WHERE ip IS NOT NULL AND clock IS NOT NULL
+)
+SELECT now.week, count(*) AS clients, count(before.ip) AS returned
+FROM clients now LEFT JOIN clients before ON before.ip = now.ip AND before.week = now.week - 7
+GROUP BY now.week
+"""
+
+# Compares every miss with every request for its URL.
+CACHE_MISS_ORIGIN_TIMES_SQL = TIMED_LOG_SQL + EDGE_LOG_SQL.replace("WITH", ",", 1) + r""", read AS (
+  SELECT file, "offset", url, TRY_CAST(nullif(regexp_extract(t, ' rt=(\d+(?:\.\d+)?)', 1), '') || 'e3' AS DOUBLE) AS edge_ms,
+    regexp_extract(t, 'ts=(\d{4}-\d{2}-\d{2}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(\.\d+)?([+-]\d{2}:\d{2}|Z)?',
+      ['clock', 'decimals', 'utc']) AS s
+  FROM elog JOIN etxt USING (file, "offset") WHERE url IS NOT NULL AND regexp_extract(t, ' cache=([^ ]*)', 1) = 'MISS'
+), misses AS (
+  SELECT file, "offset", url, edge_ms, epoch_us(try_strptime(s.clock, '%Y-%m-%dT%H:%M:%S'))
+    + CAST(round(coalesce(TRY_CAST('0' || s.decimals AS DOUBLE), 0) * 1000000) AS BIGINT)
+    - CASE WHEN utc = 'Z' THEN 0 ELSE CASE WHEN utc LIKE '-%' THEN -60000000 ELSE 60000000 END
+        * (60 * CAST(substr(utc, 2, 2) AS BIGINT) + CAST(substr(utc, -2) AS BIGINT)) END AS missed
+  FROM (SELECT r.*, coalesce(nullif(s.utc, ''), tz_offset) AS utc FROM read r LEFT JOIN log_files USING (file))
+), pairs AS (
+  SELECT m.*, r.millis AS origin_ms, (epoch_us(r.instant) - missed) / 1000000 AS gap_s, row_number() OVER (
+    PARTITION BY m.file, m."offset" ORDER BY abs(epoch_us(r.instant) - missed), r.instant, r.file, r."offset") AS place
+  FROM misses m LEFT JOIN timed r ON r.url = m.url AND r.resp_time IS NOT NULL AND abs(epoch_us(r.instant) - missed) <= 3600000000
+  WHERE missed IS NOT NULL
+)
+SELECT file, "offset", url, edge_ms, origin_ms, gap_s FROM pairs WHERE place = 1
+"""
+
 # Query name to statement.  Stored tables kept by batches or by a stream
 # must end equal to the batch query over the whole table.
 STATEMENTS = {
@@ -494,4 +539,7 @@ STATEMENTS = {
     "next_pages": NEXT_PAGES_SQL,
     "url_latency_percentiles": URL_LATENCY_PERCENTILES_SQL,
     "rebuild_log_files": REBUILD_LOG_FILES_SQL,
+    "requests_in_flight": REQUESTS_IN_FLIGHT_SQL,
+    "weekly_clients": WEEKLY_CLIENTS_SQL,
+    "cache_miss_origin_times": CACHE_MISS_ORIGIN_TIMES_SQL,
 }

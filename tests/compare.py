@@ -33,7 +33,11 @@ def same_rows(spark_df, con, sql: str) -> tuple[bool, str]:
     # Instants are compared in UTC, whatever the session's time zone.
     instants = [c for c, kind in spark_df.dtypes if kind == "timestamp"]
     got = spark_df.withColumns({c: F.unix_micros(c) for c in instants}).toPandas()
-    exp = con.sql(sql).df()
+    found = con.sql(sql)
+    exp = found.df()
+    for c, kind in zip(found.columns, found.types):
+        if str(kind) == "DATE":
+            exp[c] = exp[c].dt.date
     if list(got.columns) != list(exp.columns):
         return False, f"columns {list(got.columns)} != {list(exp.columns)}"
     g, e = _rows(got), _rows(exp)

@@ -58,6 +58,9 @@ QUERIES = {
     "next_pages": q.next_pages,
     "url_latency_percentiles": q.url_latency_percentiles,
     "rebuild_log_files": q.rebuild_log_files,
+    "requests_in_flight": q.requests_in_flight,
+    "weekly_clients": q.weekly_clients,
+    "cache_miss_origin_times": q.cache_miss_origin_times,
 }
 
 
