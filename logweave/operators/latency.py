@@ -61,3 +61,21 @@ def latency_percentiles(timings: DataFrame, keys: tuple[str, ...] = ("url", "sou
     return ranked.groupBy(*keys).agg(
         F.sum("n").alias("requests"), (F.sum(F.col("millis") * F.col("n")) / F.sum("n")).alias("mean_ms"), *percentiles
     )
+
+
+def slower_urls(timings: DataFrame) -> DataFrame:
+    """Response times of each URL before and after a change, from ``(url, new, millis)`` rows; only URLs with both count.
+
+    ``slower`` is the share of all pairs of an old and a new line in which the
+    new one took longer, equal times counting half.  It follows from running
+    counts over the different times, without forming any pair.
+    """
+    counts = timings.groupBy("url", "millis").agg(F.count_if(~F.col("new")).alias("old_n"), F.count_if("new").alias("new_n"))
+    group = Window.partitionBy("url")
+    so_far = group.orderBy("millis").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = ("old", "new")
+    ranked = counts.withColumns({f"{s}_reached": F.sum(f"{s}_n").over(so_far) for s in sides})
+    ranked = ranked.withColumns({f"{s}_requests": F.sum(f"{s}_n").over(group) for s in sides}).where("old_requests > 0 and new_requests > 0")
+    medians = [F.min(F.when(F.col(f"{s}_reached") * 2 >= F.col(f"{s}_requests"), F.col("millis"))).alias(f"{s}_p50_ms") for s in sides]
+    beaten = (F.col("old_reached") - F.col("old_n") / 2) / F.col("old_requests") * F.col("new_n") / F.col("new_requests")
+    return ranked.groupBy("url", *[f"{s}_requests" for s in sides]).agg(*medians, F.sum(beaten).alias("slower"))

@@ -9,11 +9,12 @@ checkpoint folder and return what they wrote or computed.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import arrival, edge, latency, load, nearest, networks, patterns, sessions, status, traffic, weekly
+from logweave.operators import arrival, edge, latency, limits, load, masking, merged, nearest, networks, patterns, sessions, status, traffic, weekly
 from logweave.operators.hits import JOB_FIELDS, ip_hits, status_hits, url_hits, url_timings
 from logweave.operators.parse import access_log, edge_log, extract_fields, parse_edge_log, timed_log
 from logweave.plans import checks, combined, incremental, jobs, legacy
@@ -160,6 +161,11 @@ def next_pages(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.next_pages(_timed(spark, folder, ("ip", "url"), ("ip",)))
 
 
+def rate_limit_trial(spark: SparkSession, folder: str, limit: int = 10, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Clients that a rate limit would have refused, how often and since when."""
+    return limits.rate_limit_trial(_timed(spark, folder, ("ip",), ("ip",)), limit, window)
+
+
 def busiest_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Networks that send at least a hundredth of all requests, each without its busy parts."""
     return networks.busiest_networks(access_log(_lines(spark, folder), ("ip",), ("ip",)))
@@ -229,6 +235,16 @@ def url_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return latency.latency_percentiles(origin.unionByName(edges))
 
 
+# Instant of the release whose effect on response times is judged.
+RELEASE = dt.datetime(2025, 3, 20, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def slower_urls(spark: SparkSession, folder: str, release: dt.datetime = RELEASE) -> DataFrame:
+    """Response times per URL before and after a release, and how often the later ones are longer."""
+    timings = _timed(spark, folder, ("url", "hour", "millis"), ("url", "hour", "millis"))
+    return latency.slower_urls(timings.withColumn("new", F.col("at") >= F.unix_micros(F.lit(release))))
+
+
 # -- reports ---------------------------------------------------------------
 
 
@@ -277,6 +293,17 @@ def rebuild_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return write_log_files(access.unionByName(edges), fresh_folder(spark, "rebuilt_logs"))
 
 
+def chronological_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all origin servers as one log in order of time."""
+    return merged.chronological_log(_lines(spark, folder), load_table(spark, folder, MANIFEST), fresh_folder(spark, "merged_log"))
+
+
+def masked_log_job(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """All lines with pseudonyms for client addresses; without a ``secret``, a new one that nobody knows is drawn."""
+    out = fresh_folder(spark, "masked_logs")
+    return masking.masked_logs(_lines(spark, folder), _lines(spark, folder, EDGE), secret or secrets.token_hex(32), out)
+
+
 def legacy_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     return legacy.legacy_latency_report(_lines(spark, folder))
 

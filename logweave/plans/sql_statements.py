@@ -484,6 +484,40 @@ CACHE_MISS_ORIGIN_TIMES_SQL = TIMED_LOG_SQL + EDGE_LOG_SQL.replace("WITH", ",",
 SELECT file, "offset", url, edge_ms, origin_ms, gap_s FROM pairs WHERE place = 1
 """
 
+# Compares every old line of a URL with every new one.
+SLOWER_URLS_SQL = TIMED_LOG_SQL + """, old AS (
+  SELECT url, millis FROM timed WHERE url IS NOT NULL AND hour IS NOT NULL AND millis IS NOT NULL AND instant < TIMESTAMP '2025-03-20'
+), new AS (
+  SELECT url, millis FROM timed WHERE url IS NOT NULL AND hour IS NOT NULL AND millis IS NOT NULL AND instant >= TIMESTAMP '2025-03-20'
+), pairs AS (
+  SELECT o.url, avg(CASE WHEN n.millis > o.millis THEN 1.0 WHEN n.millis = o.millis THEN 0.5 ELSE 0.0 END) AS slower
+  FROM old o JOIN new n USING (url) GROUP BY o.url
+)
+SELECT url, o.n AS old_requests, n.n AS new_requests, o.p50 AS old_p50_ms, n.p50 AS new_p50_ms, slower
+FROM pairs JOIN (SELECT url, count(*) AS n, quantile_disc(millis, 0.5) AS p50 FROM old GROUP BY url) o USING (url)
+JOIN (SELECT url, count(*) AS n, quantile_disc(millis, 0.5) AS p50 FROM new GROUP BY url) n USING (url)
+"""
+
+CHRONOLOGICAL_LOG_SQL = TIMED_LOG_SQL + """, placed AS (
+  SELECT file, "offset", value, coalesce(
+    last_value(instant IGNORE NULLS) OVER (PARTITION BY file ORDER BY "offset"),
+    first_value(instant IGNORE NULLS) OVER (PARTITION BY file ORDER BY "offset" ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+  ) AS logged_at FROM timed
+)
+SELECT file, "offset", row_number() OVER (ORDER BY logged_at NULLS LAST, file, "offset") AS line_no, logged_at, value FROM placed
+"""
+
+# Looks back from every single request.
+RATE_LIMIT_TRIAL_SQL = TIMED_LOG_SQL + """, hits AS (
+  SELECT ip, instant, row_number() OVER (PARTITION BY ip ORDER BY instant) AS place FROM timed WHERE ip IS NOT NULL AND instant IS NOT NULL
+), judged AS (
+  SELECT h.ip, h.instant, coalesce(h.instant - p.instant < INTERVAL 24 HOUR, false) AS refused
+  FROM hits h LEFT JOIN hits p ON p.ip = h.ip AND p.place = h.place - 10
+)
+SELECT ip, count(*) AS requests, count(*) FILTER (WHERE refused) AS refused, min(instant) FILTER (WHERE refused) AS first_refused_at
+FROM judged GROUP BY ip HAVING count(*) FILTER (WHERE refused) > 0
+"""
+
 # Query name to statement.  Stored tables kept by batches or by a stream
 # must end equal to the batch query over the whole table.
 STATEMENTS = {
@@ -542,4 +576,7 @@ STATEMENTS = {
     "requests_in_flight": REQUESTS_IN_FLIGHT_SQL,
     "weekly_clients": WEEKLY_CLIENTS_SQL,
     "cache_miss_origin_times": CACHE_MISS_ORIGIN_TIMES_SQL,
+    "slower_urls": SLOWER_URLS_SQL,
+    "chronological_log_job": CHRONOLOGICAL_LOG_SQL,
+    "rate_limit_trial": RATE_LIMIT_TRIAL_SQL,
 }

@@ -16,10 +16,12 @@ glob) to a line table, so both shapes answer the same path arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_KEYS = ("file", "offset")
+#: Files up to which their first row numbers are sent to every worker (about 100 bytes each).
+MOST_SENT_FILES = 200_000
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +100,19 @@ def log_lines(spark: SparkSession, folder: str, table: str, path: str | None = N
     """Raw lines ``(file, offset, received_at, value)`` of one line table, optionally path-selected."""
     lines = load_table(spark, folder, table)
     return select_files(lines, path) if path else lines
+
+
+def numbered_rows(table: DataFrame) -> tuple[DataFrame, int]:
+    """``table`` with the ``row`` number, from 0, of each row in the order of its files' names, and the number of rows.
+
+    The table must come straight from files.  Nothing is sorted or shuffled:
+    only the files' row counts are gathered, one number each.
+    """
+    placed = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__index"))
+    files = placed.groupBy("__file").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("__file", "rows", F.coalesce(before, F.lit(0)).alias("__start"))
+    n_files, rows = starts.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    starts = starts.drop("rows")
+    starts = F.broadcast(starts) if n_files <= MOST_SENT_FILES else starts
+    return placed.join(starts, "__file").withColumn("row", F.col("__start") + F.col("__index")).drop("__file", "__index", "__start"), rows

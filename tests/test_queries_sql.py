@@ -59,6 +59,9 @@ QUERIES = {
     "url_latency_percentiles": q.url_latency_percentiles,
     "rebuild_log_files": q.rebuild_log_files,
     "requests_in_flight": q.requests_in_flight,
+    "slower_urls": q.slower_urls,
+    "chronological_log_job": q.chronological_log_job,
+    "rate_limit_trial": q.rate_limit_trial,
     "weekly_clients": q.weekly_clients,
     "cache_miss_origin_times": q.cache_miss_origin_times,
 }
