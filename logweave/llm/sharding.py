@@ -18,14 +18,13 @@ from math import isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.words import mix
+from logweave.sources.lines import numbered_rows
 
 ROUNDS = 6
-#: Files up to which their first row numbers are sent to every worker (about 100 bytes each).
-MOST_SENT_FILES = 200_000
 
 
 def _sides(rows: int) -> tuple[int, int]:
@@ -57,32 +56,17 @@ def permuted(numbers: np.ndarray, rows: int, seed: int, back: bool = False) -> n
     return out
 
 
-def numbered(table: DataFrame) -> tuple[DataFrame, int]:
-    """``table`` with the global ``row`` number, from 0, of each row, and the number of rows.
-
-    The table must come straight from files.  Only the files' row counts are
-    gathered, one number each.
-    """
-    placed = table.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__index"))
-    files = placed.groupBy("__file").agg(F.count("*").alias("rows"))
-    before = F.sum("rows").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))
-    starts = files.select("__file", "rows", F.coalesce(before, F.lit(0)).alias("__start"))
-    n_files, rows = starts.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
-    starts = starts.drop("rows")
-    starts = F.broadcast(starts) if n_files <= MOST_SENT_FILES else starts
-    return placed.join(starts, "__file").withColumn("row", F.col("__start") + F.col("__index")).drop("__file", "__index", "__start"), rows
-
-
 def deal(table: DataFrame, shards: int = 40, seed: int = 7) -> DataFrame:
     """``table`` with each row's ``row`` number, ``shard`` and ``slot``.
 
-    Shards differ by one row at most, and slots count from 0 without gaps.
+    The table must come straight from files.  Shards differ by one row at most,
+    and slots count from 0 without gaps.
     Equal files give an equal result, however Spark splits them.  Null,
     repeated and very long values make no difference, as only a row's number
     counts; an empty table gives an empty one.  Columns that already have one
     of the three names are replaced.
     """
-    rows_of, rows = numbered(table)
+    rows_of, rows = numbered_rows(table)
 
     @F.pandas_udf("long")
     def position(numbers: Iterator[pd.Series]) -> Iterator[pd.Series]:
