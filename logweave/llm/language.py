@@ -70,7 +70,13 @@ class Model:
                     keys, counts = np.unique(np.concatenate(found), return_counts=True)
                     yield pack(keys, counts, bits)
 
-        build(texts.mapInArrow(count_words, PACKED), words, "int64", add_up)
+        def different_words(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys, counts = add_up(keys, counts)
+            if len(keys) > 1 << place_bits:
+                raise OverflowError(f"{len(keys)} different words in one file, more than {place_bits} bits can number")
+            return keys, counts
+
+        build(texts.mapInArrow(count_words, PACKED), words, "int64", different_words)
 
         def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, slices in id_slices(batches):
@@ -86,7 +92,8 @@ class Model:
                     yield pack(keys[order], counts[order].astype(np.uint32), bits, placed_by[order])
 
         def write_pairs(table: pa.Table) -> pa.Table:
-            keys, counts = unpacked(table["keys"], np.uint64), unpacked(table["extra"], np.uint32)
+            # A map task's counts fit into 32 bits, their sums may not.
+            keys, counts = unpacked(table["keys"], np.uint64), unpacked(table["extra"], np.uint32).astype(np.int64)
             order = np.argsort(keys, kind="stable")
             keys, counts = add_up(keys[order], counts[order])
             hashed = mix(keys)
@@ -112,7 +119,7 @@ class Model:
             keys, numbers = unpacked(table["keys"], np.uint64), unpacked(table["extra"], np.uint32)
             totals = mapped(words, f"{name}.extra", "int64")
             place = (keys & np.uint64((COUNTS << place_bits) - 1)).astype(np.int64)
-            found = np.bincount(place, numbers, COUNTS * len(totals)).astype(np.uint32)
+            found = np.bincount(place, numbers, COUNTS * len(totals)).astype(np.int64)
             write_arrays(neighbours, name, {"counts": found})
             return pa.table({"kinds": pa.array([by_count(found[3::COUNTS]).tolist()], pa.list_(pa.int64())), "n": [len(totals)], "tokens": [int(totals.sum())]})
 
@@ -134,7 +141,7 @@ class Model:
         file = ids >> self.place_bits
         for b in np.unique(file[counts > 0]):
             own = (file == b) & (counts > 0)
-            near[own] = mapped(self.neighbours, f"{b}.counts", "uint32").reshape(-1, COUNTS)[ids[own] & ((1 << self.place_bits) - 1)]
+            near[own] = mapped(self.neighbours, f"{b}.counts", "int64").reshape(-1, COUNTS)[ids[own] & ((1 << self.place_bits) - 1)]
         alone = np.maximum(near[:, 3] - self.word_discounts[np.minimum(near[:, 3], 3).astype(np.int64)], 0) / max(1, self.n_pairs) + self.unknown
         left_over = np.where(counts > 0, near[:, :3] @ self.pair_discounts[1:] / np.maximum(counts, 1), 1.0)
 
@@ -143,7 +150,7 @@ class Model:
         pair = mix((ids[last].astype(np.uint64) << np.uint64(ID_BITS)) | ids[place].astype(np.uint64))
         both = (counts[last] > 0) & (counts[place] > 0)
         together = np.zeros(len(place), np.int64)
-        together[both] = find(self.pairs, pair[both], self.bits, "uint32", 0)
+        together[both] = find(self.pairs, pair[both], self.bits, "int64", 0)
         seen = (together - self.pair_discounts[np.minimum(together, 3)]) / np.maximum(counts[last], 1)
         chance = np.log10(seen + left_over[last] * alone[place])
         base = np.log10((counts[place] + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))

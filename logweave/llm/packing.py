@@ -18,10 +18,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.mixing import word_count
+from logweave.plans.workspace import stored
 
 LENGTHS = (256, 512, 1024, 2048)
 #: What a sequence costs besides its tokens, in tokens.
@@ -52,21 +53,25 @@ def pack_pieces(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, cost: in
     return bins, np.asarray(lengths)[np.searchsorted(lengths, filled)] if filled else np.zeros(0, np.int64)
 
 
-def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lengths: Sequence[int] = LENGTHS) -> DataFrame:
+def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lengths: Sequence[int] = LENGTHS, with_text: bool = False) -> DataFrame:
     """One row per piece: ``id``, ``start`` (first word), ``size``, ``shard``, ``bin`` and the bin's ``length``.
 
     A document has one token for each word and one for its end, so an empty or
     null text is one token.  Repeated rows are packed as often as they occur.
+    With ``with_text``, each row also has its piece's ``text``; a document's
+    pieces, in order, spell its whole text, if that has any word.
     """
-    longest, spark = max(lengths), docs.sparkSession
-    sized = docs.select(F.col(id_column).cast("long").alias("id"), (word_count(F.col(text_column)) + 1).alias("tokens"))
-    pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(longest).cast("long"))))
-    pieces = pieces.select("id", "start", F.least(F.lit(longest), F.col("tokens") - F.col("start")).cast("int").alias("size"))
-    from logweave.plans.workspace import fresh_folder
-
-    folder = fresh_folder(spark, "pieces")
-    pieces.write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+    longest = max(lengths)
+    text, tokens = F.col(text_column), (word_count(F.col(text_column)) + 1).alias("tokens")
+    sized = docs.select(F.col(id_column).cast("long").alias("id"), tokens, *([_words(text).alias("words")] if with_text else []))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(longest).cast("long"))
+    if with_text:
+        part = lambda start: F.array_join(F.slice("words", (start + 1).cast("int"), longest), "")
+        pieces = sized.select("id", "tokens", F.inline(F.transform(starts, lambda s: F.struct(s.alias("start"), part(s).alias("text")))))
+    else:
+        pieces = sized.withColumn("start", F.explode(starts))
+    size = F.least(F.lit(longest), F.col("tokens") - F.col("start")).cast("int").alias("size")
+    pieces = stored(pieces.select(F.monotonically_increasing_id().alias("piece"), "id", "start", size, *(["text"] if with_text else [])), "pieces")
     shards = -(-pieces.count() // PIECES_PER_SHARD) or 1
 
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -75,5 +80,11 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         rows["length"] = final[rows["bin"]]
         return rows
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("shard").applyInPandas(pack_shard, "id long, start long, size int, shard int, bin long, length int")
+    dealt = pieces.drop("text").withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.lit(shards)).cast("int"))
+    packed = dealt.groupBy("shard").applyInPandas(pack_shard, "piece long, id long, start long, size int, shard int, bin long, length int")
+    return (packed.join(pieces.select("piece", "text"), "piece") if with_text else packed).drop("piece")
+
+
+def _words(text: Column) -> Column:
+    """The words of a text, each with the white space after it, the first also with what stands before it."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))

@@ -253,6 +253,24 @@ def test_packing_keeps_every_token(docs, no_docs, texts):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_packed_pieces_spell_their_documents(docs, texts):
+    found = {}
+    for r in packing.pack(docs, with_text=True).orderBy("id", "start").collect():
+        found[r.id] = found.get(r.id, "") + r.text
+        assert len(words(r.text)) in (r.size, r.size - 1)
+    assert found == {i: t if words(t) else "" for i, t in texts.items()}
+
+
+def test_pipeline_gives_sequences_with_their_texts(spark, data_dir):
+    packed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001").collect()
+    originals = {r.doc_id: set(words(r.text)) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    filled = Counter()
+    for r in packed:
+        filled[r.shard, r.bin, r.length] += r.size
+        assert set(words(r.text)) <= originals[r.doc_id]
+    assert packed and all(n <= length for (_, _, length), n in filled.items())
+
+
 def test_language_model_sums_to_one(spark, docs, no_docs):
     train = spark.createDataFrame([(1, "a b a b c"), (2, "A b d"), (3, "b c")], "doc_id long, text string")
     model = language.Model(train, "text")
