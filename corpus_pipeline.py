@@ -17,13 +17,16 @@ from logweave.plans.workspace import fresh_folder
 
 
 def reject_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; a document without an id stays, as its verdict cannot be matched to it."""
     judged = quality.judge(docs, table(spark, folder, "labels"))
     return docs.join(judged.where("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group that has four fifths of its five-word n-grams in common."""
+    """The first document of each group that has four fifths of its five-word n-grams in common.
+
+    Documents are told apart by id, so those without one stay, and so do rows that share one.
+    """
     later = overlap.join_overlapping(docs).where("id <> component").select(F.col("id").alias("doc_id"))
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
@@ -42,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The training sequence of every piece of every document."""
-    return packing.pack(docs).withColumnRenamed("id", "doc_id")
+    """Every piece of every document with its text and the training sequence that it belongs to.
+
+    The pieces of one shard and bin, in any order, make up one sequence.
+    """
+    return packing.pack(docs, with_text=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
