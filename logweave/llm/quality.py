@@ -7,8 +7,9 @@ the statistics, in which odd documents are separated after few splits.  The
 score at which a document counts as odd is calibrated on labelled documents.
 
 The forest needs only a few rows for each tree (``TREES * ROWS_PER_TREE``,
-drawn by a hash of the id from all documents); statistics, calibration and
-verdicts cover every document and every label.
+drawn by a hash of the id from all documents).  Only they are sent to the
+driver, however many documents there are; statistics, calibration and verdicts
+cover every document and every label.
 
 A null or empty text has no words and fails the base rules.  Without labels of
 both kinds nothing beyond the base rules is rejected.
@@ -36,6 +37,7 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = np.isin(np.arange(256), list(range(65, 91)))
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: What the forest sees. Good documents repeat lines and words too; with those shares, far fewer bad ones stand out.
 SHARES = ["symbol_share", "upper_share", "distinct_share", "mean_length"]
 SCHEMA = "id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", " + ", ".join(f"{c} double" for c in SHARES)
 
@@ -152,6 +154,17 @@ def anomaly(trees: list[tuple[np.ndarray, ...]], rows: np.ndarray) -> np.ndarray
     return 2.0 ** (-total / len(trees) / _expected_path(ROWS_PER_TREE))
 
 
+def draw(rows: DataFrame, number: int) -> DataFrame:
+    """The ``number`` rows whose ids have the lowest hashes.
+
+    A limit on the hash, worked out from the number of rows, first leaves hardly
+    more than these, so that tasks have little to sort and to send on.
+    """
+    share = (number + 6 * number**0.5) / max(1, rows.count())
+    low = rows.where(F.xxhash64("id") < int(share * 2.0**64) - 2**63) if share < 1 else rows
+    return low.orderBy(F.xxhash64("id"), "id").limit(number)
+
+
 def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> DataFrame:
     """Statistics and verdict of each document: id, counts, ``base_failed``, ``anomaly`` and ``kept``.
 
@@ -162,7 +175,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     document_statistics(docs, id_column, text_column).write.parquet(f"{folder}/statistics")
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = spark.read.parquet(f"{folder}/statistics").withColumn("base_failed", base)
-    drawn = rows.where("not base_failed").orderBy(F.xxhash64("id"), "id").select(*SHARES).limit(TREES * ROWS_PER_TREE).toPandas()
+    drawn = draw(rows.where("not base_failed"), TREES * ROWS_PER_TREE).select(*SHARES).toPandas()
     if len(drawn) < 4:
         return rows.select("id", *COUNTS, "base_failed", F.lit(0.0).alias("anomaly"), (~F.col("base_failed")).alias("kept"))
     trees = grow_forest(scaled(drawn.to_numpy(np.float64)))
@@ -185,7 +198,7 @@ def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
 
 def calibrate(step: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
-    """The lowest score limit that rejects more bad than good labelled rows at every step down to it, within ``GOOD_LOST``."""
+    """The lowest score limit that rejects more bad than good labelled rows, and of the good ones ``GOOD_LOST`` at most."""
     if not len(step) or not good.sum() or not bad.sum():
         return 2.0
     lost, caught = np.cumsum(good), np.cumsum(bad)
