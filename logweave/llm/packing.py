@@ -1,20 +1,22 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Best-fit decreasing with bins of variable capacity: the longest piece goes
-first, into the open bin that it fills best.  If none has room, a new bin opens
-with the capacity that costs least for each token it can still expect, where a
-bin costs its capacity and a fixed amount for each sequence.  At the end every
-bin shrinks to the smallest permitted length that holds its contents.
+first, into the open bin that it fills best.  If none has room, a new bin opens.
+Each permitted length is tried on the pieces still waiting, and the one that
+costs least for each token that it would hold is taken.  A long sequence costs
+more than its tokens, as each of them attends to all before it; a short one
+leaves more room unused.  At the end every bin shrinks to the smallest permitted
+length that holds its contents.
 
 Documents longer than the longest sequence are cut into full sequences and a
-rest, so nothing is lost.  Pieces are dealt out to shards by a hash of id and
-position; each shard is packed by itself and wastes at most its last bins.
+rest, so nothing is lost.  Pieces are dealt out to shards by a hash of their
+number, so missing or repeated ids do not crowd one of them; each shard is packed by itself and wastes at most its last bins.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -27,27 +29,42 @@ from logweave.plans.workspace import stored
 LENGTHS = (256, 512, 1024, 2048)
 #: What a sequence costs besides its tokens, in tokens.
 SEQUENCE_COST = 16
+#: Length at which attention costs as much as all the rest: six times the width of the model to be trained.
+ATTENTION_LENGTH = 6 * 4096
 PIECES_PER_SHARD = 20_000
 
 
-def pack_pieces(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, cost: int = SEQUENCE_COST) -> tuple[np.ndarray, np.ndarray]:
+def sequence_cost(length: int) -> float:
+    """What training on one sequence costs, in tokens without attention."""
+    return SEQUENCE_COST + length + length**2 / ATTENTION_LENGTH
+
+
+def expected_fill(waiting: Sequence[int], room: int) -> int:
+    """Tokens that fit into ``room`` when the longest of the ascending ``waiting`` sizes that fits goes first."""
+    filled, at = 0, len(waiting)
+    while at := bisect_right(waiting, room - filled, 0, at):
+        at -= 1
+        filled += waiting[at]
+    return filled
+
+
+def pack_pieces(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, cost: Callable[[int], float] = sequence_cost) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each piece, and each bin's final length; no piece may exceed the longest length."""
     sizes, lengths = np.asarray(sizes, np.int64), sorted(lengths)
     order = np.argsort(-sizes, kind="stable")
-    waiting = int(sizes.sum())
+    waiting = np.sort(sizes).tolist()
     bins, filled, room = np.zeros(len(sizes), np.int64), [], []
     for i in order:
-        size = int(sizes[i])
+        size = waiting.pop()
         at = bisect_left(room, (size, -1))
         if at < len(room):
             left, b = room.pop(at)
         else:
-            left = min((n for n in lengths if n >= size), key=lambda n: ((n + cost) / max(1, min(n, waiting)), n))
+            left = min((n for n in lengths if n >= size), key=lambda n: cost(n) / (size + expected_fill(waiting, n - size)))
             b = len(filled)
             filled.append(0)
         bins[i] = b
         filled[b] += size
-        waiting -= size
         if left > size:
             insort(room, (left - size, b))
     return bins, np.asarray(lengths)[np.searchsorted(lengths, filled)] if filled else np.zeros(0, np.int64)
@@ -75,12 +92,12 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     shards = -(-pieces.count() // PIECES_PER_SHARD) or 1
 
     def pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["id", "start"], ignore_index=True)
+        rows = rows.sort_values(["id", "start", "piece"], ignore_index=True)
         rows["bin"], final = pack_pieces(rows["size"].to_numpy(), lengths)
         rows["length"] = final[rows["bin"]]
         return rows
 
-    dealt = pieces.drop("text").withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.lit(shards)).cast("int"))
+    dealt = pieces.drop("text").withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards)).cast("int"))
     packed = dealt.groupBy("shard").applyInPandas(pack_shard, "piece long, id long, start long, size int, shard int, bin long, length int")
     return (packed.join(pieces.select("piece", "text"), "piece") if with_text else packed).drop("piece")
 

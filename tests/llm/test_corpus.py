@@ -82,6 +82,39 @@ def test_quality_statistics(docs, no_docs, labels, texts):
     assert quality.judge(no_docs, labels).count() == 0
 
 
+def test_sample_for_the_forest(spark):
+    rows = spark.range(50_000)
+    hashes = rows.select("id", F.xxhash64("id").alias("hash")).toPandas().sort_values(["hash", "id"])
+    assert [r.id for r in quality.draw(rows, 1000).collect()] == hashes["id"].tolist()[:1000]
+    assert quality.draw(rows, 60_000).count() == 50_000 and quality.draw(rows.limit(0), 10).count() == 0
+
+
+def test_forest_isolates_odd_rows():
+    rng = np.random.default_rng(2)
+    rows, odd = rng.normal(size=(5000, 4)), rng.normal(size=(50, 4)) + 8
+    trees = quality.grow_forest(np.concatenate([rows, odd]))
+    # Path lengths once more, one row and one tree at a time.
+    scores = quality.anomaly(trees, np.concatenate([rows[:20], odd]))
+    for row, score in zip(np.concatenate([rows[:20], odd]), scores, strict=True):
+        paths = []
+        for feature, cut, left, path in trees:
+            node = 0
+            while left[node]:
+                node = left[node] + int(row[feature[node]] > cut[node])
+            paths.append(path[node])
+        assert math.isclose(score, 2 ** (-np.mean(paths) / 10.244770920116851))
+    assert scores[20:].min() > np.quantile(quality.anomaly(trees, rows), 0.99)
+
+
+def test_limit_is_calibrated_on_labels():
+    step, some = np.array([900, 800, 700, 600]), np.array([30, 20, 10, 5])
+    at = lambda good, bad: quality.calibrate(step, np.array(good), np.array(bad)) * quality.SCORE_STEPS
+    assert round(at([0, 1, 0, 9999], some)) == 700
+    assert round(at([0, 0, 50, 9950], some)) == 800
+    # No limit where good ones are odder than bad ones, or where one kind has no labels.
+    assert at([70, 0, 0, 40_000], some) > 1000 and at([0] * 4, some) > 1000 and at([1] * 4, [0] * 4) > 1000
+
+
 def test_mix_meets_targets(docs, no_docs, texts):
     got = by_id(mixing.mix(docs))
     assert len(got) == len(texts) and all(0 <= r.copies <= 3 and r["size"] == len(words(texts[i])) for i, r in got.items())
@@ -253,6 +286,43 @@ def test_packing_keeps_every_token(docs, no_docs, texts):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_packing_cost_is_near_the_least():
+    def groupings(items):
+        if not items:
+            yield []
+            return
+        for rest in groupings(items[1:]):
+            yield [items[0], *rest]
+            yield from ([*rest[:i], rest[i] + items[0], *rest[i + 1 :]] for i in range(len(rest)))
+
+    rng = random.Random(1)
+    price = lambda filled: min((packing.sequence_cost(n) for n in packing.LENGTHS if n >= filled), default=math.inf)
+    ratios = []
+    for _ in range(60):
+        sizes = [rng.randint(1, rng.choice([600, 2048])) for _ in range(7)]
+        bins, lengths = packing.pack_pieces(sizes)
+        assert (np.bincount(bins, sizes) <= lengths).all()
+        ratios.append(sum(map(packing.sequence_cost, lengths.tolist())) / min(sum(map(price, filled)) for filled in groupings(sizes)))
+    assert min(ratios) > 1 - 1e-9 and np.mean(ratios) < 1.03
+
+
+def test_packing_weighs_lengths():
+    # Like documents: many short ones and a few that fill a sequence.
+    sizes = np.random.default_rng(6).exponential(400, 4000).astype(int).clip(1, 2048)
+    cost = lambda lengths: sum(map(packing.sequence_cost, lengths.tolist()))
+    bins, lengths = packing.pack_pieces(sizes)
+    longest = packing.pack_pieces(sizes, cost=lambda n: n if n == 2048 else math.inf)[1]
+    assert len(set(lengths.tolist())) >= 3 and cost(lengths) < 0.99 * cost(longest) and sizes.sum() > 0.98 * lengths.sum()
+    # Without attention to pay for, the longest sequences are the cheapest.
+    assert np.mean(packing.pack_pieces(sizes, cost=lambda n: 16 + n)[1] == 2048) > 0.95
+
+
+def test_rows_without_id_share_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 100)
+    rows = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("some words").alias("text"))
+    assert max(r["count"] for r in packing.pack(rows).groupBy("shard").count().collect()) < 200
+
+
 def test_packed_pieces_spell_their_documents(docs, texts):
     found = {}
     for r in packing.pack(docs, with_text=True).orderBy("id", "start").collect():
