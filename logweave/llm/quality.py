@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.lookup import id_slices
+from logweave.llm.sample import draw
 from logweave.llm.words import SPACE, Texts, hash_spans, mix, owners, shingles, spans, word_spans
 from logweave.plans.workspace import fresh_folder
 
@@ -154,17 +155,6 @@ def anomaly(trees: list[tuple[np.ndarray, ...]], rows: np.ndarray) -> np.ndarray
     return 2.0 ** (-total / len(trees) / _expected_path(ROWS_PER_TREE))
 
 
-def draw(rows: DataFrame, number: int) -> DataFrame:
-    """The ``number`` rows whose ids have the lowest hashes.
-
-    A limit on the hash, worked out from the number of rows, first leaves hardly
-    more than these, so that tasks have little to sort and to send on.
-    """
-    share = (number + 6 * number**0.5) / max(1, rows.count())
-    low = rows.where(F.xxhash64("id") < int(share * 2.0**64) - 2**63) if share < 1 else rows
-    return low.orderBy(F.xxhash64("id"), "id").limit(number)
-
-
 def judge(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> DataFrame:
     """Statistics and verdict of each document: id, counts, ``base_failed``, ``anomaly`` and ``kept``.
 

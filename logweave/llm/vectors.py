@@ -7,7 +7,8 @@ differ in few bits agree in at least one piece.  Vectors that share a piece are
 compared by their original numbers, so no link below the threshold is made; the
 number of tables is set for ``RECALL`` of the pairs right at the threshold.
 How often their signs agree is measured, since centring takes away what all
-vectors have in common and so moves near ones apart.
+vectors have in common and so moves near ones apart.  A label with more vectors
+gets longer pieces, so that table entries stay small whatever its share.
 
 The rotations are fitted on at most ``FIT_ROWS`` vectors drawn by a hash of the
 id; every vector is coded, looked up and compared.
@@ -26,6 +27,7 @@ from pyspark.sql.types import FloatType
 
 from logweave.llm.blocks import Forest, paired_blocks
 from logweave.llm.components import components
+from logweave.llm.sample import draw
 from logweave.plans.workspace import fresh_folder
 
 FIT_ROWS = 20_000
@@ -109,9 +111,13 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec
     # Equal vectors are searched for once and count as often as they occur.
     usable_rows.where("vector is not null").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")).write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
-    parts = []
-    for length, count, labels in different.groupBy(F.octet_length("vector")).agg(F.count("*"), F.count_distinct("label")).collect():
-        parts.append(_links(different.where(F.octet_length("vector") == length), dtype, length // np.dtype(dtype).itemsize, count / labels, cosine))
+    # Written, so that Spark knows how small this table is before it joins it.
+    bits = F.greatest(F.lit(1), F.ceil(F.log2(F.count("*") / ENTRY_ROWS))).cast("int")
+    different.groupBy("label", F.octet_length("vector").alias("length")).agg(bits.alias("bits")).write.parquet(f"{folder}/labels")
+    labels, parts = spark.read.parquet(f"{folder}/labels"), []
+    for length, wanted in labels.groupBy("length").agg(F.sort_array(F.collect_set("bits"))).collect():
+        own = different.where(F.octet_length("vector") == length).join(labels.where(F.col("length") == length).drop("length"), "label")
+        parts.append(_links(own, dtype, length // np.dtype(dtype).itemsize, wanted, cosine))
     if not parts:
         return usable_rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     found = parts[0]
@@ -125,22 +131,24 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec
     return usable_rows.join(per_class, ["label", "vector"], "left").select("id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
-def _links(vectors: DataFrame, dtype: str, size: int, per_label: float, cosine: float) -> DataFrame:
-    """For vectors of one length: ``id``, a ``root`` of its group and ``n`` linked vectors, partly for each block."""
-    bits = max(1, int(np.ceil(np.log2(per_label / ENTRY_ROWS))))
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(FIT_ROWS).toArrow()["vector"]
-    sample = unit_rows(drawn.to_pylist(), dtype, size)
+def _links(vectors: DataFrame, dtype: str, size: int, wanted: list[int], cosine: float) -> DataFrame:
+    """For vectors of one length: ``id``, a ``root`` of its group and ``n`` linked vectors, partly for each block.
+
+    ``wanted`` lists the values of the column ``bits``, the signs that a label's pieces should have.
+    """
+    sample = unit_rows(draw(vectors, FIT_ROWS).select("vector").toArrow()["vector"].to_pylist(), dtype, size)
     rotations = [fit_rotation(sample, 0)]
-    bits, tables = code_size(agreement(sample, rotations[0], cosine), bits)
-    rotations += [fit_rotation(sample, seed) for seed in range(1, -(-bits * tables // size))]
+    agree = agreement(sample, rotations[0], cosine)
+    sizes = {bits: code_size(agree, bits) for bits in wanted}
+    rotations += [fit_rotation(sample, seed) for seed in range(1, max(-(-bits * tables // size) for bits, tables in sizes.values()))]
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                found = pieces(unit_rows(rows["vector"], dtype, size), rotations, bits, tables)
-                yield rows.assign(codes=list(found.astype(np.int32)))
+        for batch in batches:
+            for bits, rows in batch.groupby("bits"):
+                found = pieces(unit_rows(rows["vector"], dtype, size), rotations, *sizes[bits])
+                yield rows.drop(columns="bits").assign(codes=list(found.astype(np.int32)))
 
-    coded = vectors.select("id", "label", "weight", "vector").mapInPandas(code, "id long, label string, weight long, vector binary, codes array<int>")
+    coded = vectors.select("id", "label", "weight", "vector", "bits").mapInPandas(code, "id long, label string, weight long, vector binary, codes array<int>")
     entries = coded.select("*", F.posexplode("codes").alias("entry", "value"))
     blocks = paired_blocks(entries, ["label", "entry", "value"], "id", F.lit(1), BLOCK_ROWS)
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logweave.llm import language, mixing, overlap, packing, passages, quality, repeats, toxicity, urls, vectors
+from logweave.llm import language, mixing, overlap, packing, passages, quality, repeats, sample, toxicity, urls, vectors
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -82,11 +82,11 @@ def test_quality_statistics(docs, no_docs, labels, texts):
     assert quality.judge(no_docs, labels).count() == 0
 
 
-def test_sample_for_the_forest(spark):
+def test_sample_has_the_lowest_hashes(spark):
     rows = spark.range(50_000)
     hashes = rows.select("id", F.xxhash64("id").alias("hash")).toPandas().sort_values(["hash", "id"])
-    assert [r.id for r in quality.draw(rows, 1000).collect()] == hashes["id"].tolist()[:1000]
-    assert quality.draw(rows, 60_000).count() == 50_000 and quality.draw(rows.limit(0), 10).count() == 0
+    assert [r.id for r in sample.draw(rows, 1000).collect()] == hashes["id"].tolist()[:1000]
+    assert sample.draw(rows, 60_000).count() == 50_000 and sample.draw(rows.limit(0), 10).count() == 0
 
 
 def test_forest_isolates_odd_rows():
@@ -268,6 +268,28 @@ def test_vector_links_with_a_common_direction(spark, monkeypatch):
     assert links >= 1600 and sum(r.n_links for r in vectors.link_vectors(frame).collect()) >= 0.96 * links
 
 
+def test_vector_links_of_a_dominant_label(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    base = rng.standard_normal((3000, 32))
+    rows = np.concatenate([base, base[:600] + 0.25 * rng.standard_normal((600, 32))])
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    # Nine tenths of the vectors have one label; the others share many.
+    label = np.where(np.arange(3600) % 3000 < 2700, 0, 1 + np.arange(3600) % 100)
+    data = [(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(rows, label, strict=True))]
+    entries, blocks = [], vectors.paired_blocks
+
+    def seen(frame, keys, *more):
+        entries.append(frame.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return blocks(frame, keys, *more)
+
+    monkeypatch.setattr(vectors, "ENTRY_ROWS", 50)
+    monkeypatch.setattr(vectors, "paired_blocks", seen)
+    got = by_id(vectors.link_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")))
+    links = ((unit @ unit.T >= 0.93) & (label[:, None] == label)).sum(1) - 1
+    assert links.sum() > 500 and all(got[i].n_links <= n for i, n in enumerate(links))
+    assert sum(r.n_links for r in got.values()) >= 0.95 * links.sum() and max(entries) <= 5 * 50
+
+
 def test_toxicity_learns_marked_words(spark, labels, no_docs):
     rows = [(i, f"plain words number {i} " + ("awfulword " if i % 3 == 0 else "") + "and more", 1, int(i % 3 == 0)) for i in range(300)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
