@@ -165,6 +165,16 @@ def test_overlap_join(docs, no_docs, texts):
     assert overlap.join_overlapping(no_docs).count() == 0
 
 
+def test_words_with_zero_bytes_are_told_apart(spark):
+    # Made-up texts of control characters for the test: "b" and "a\0" differ only in length and padding.
+    rng = random.Random(3)
+    rows = [(0, "b"), (1, "a\0"), (2, "\0" * 3), (3, "\x02"), *((k, "".join(rng.choice("ab\0\x01\x02 ") for _ in range(200))) for k in range(10, 200))]
+    got = by_id(overlap.join_overlapping(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90))
+    for i, text in rows:
+        w = words(text)
+        assert (got[i].n_shingles, got[i].component) == (len({tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))}), i)
+
+
 def test_repeated_passages_are_cut(docs, no_docs):
     found = passages.repeated_passages(docs).collect()
     assert {r.id for r in found} == {51, 52, 53, 54, 61, 62, 63}
