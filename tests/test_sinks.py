@@ -14,6 +14,7 @@ from logweave.plans import jobs
 from logweave.plans.jobs import run_all, write_ip_report
 from logweave.plans.reports import ip_report, status_report, url_report
 from logweave.operators.hits import status_hits
+from logweave.sinks import text
 from logweave.sinks.text import write_log_files, write_report, write_reports_by_key
 from logweave.sources.lines import read_log_files
 
@@ -67,6 +68,17 @@ def test_colliding_urls_share_a_file_in_url_order(spark, tmp_path):
     assert report_files(spark, out)["a-b-c-d.txt"] == ["a-b/c/d:2\t", "10:15:02\t1", "10:15:03\t1", "a/b-c/d:1\t", "09:15:02\t1"]
 
 
+def test_each_small_file_is_written_once_and_alone(spark, tmp_path, monkeypatch):
+    report = ip_report(ip_hits(access_log(lines_frame(spark, [line.replace("10.0.0", f"10.0.{k}") for k in range(60) for line in LINES]))))
+    mounted, other = str(tmp_path / "mounted"), str(tmp_path / "other")
+    write_reports_by_key(report, mounted)
+    folders = [n for n in os.listdir(f"{mounted}/files") if "=" in n]
+    assert len(folders) == 120 and all(os.listdir(f"{mounted}/files/{n}") == ["part-00000.txt"] for n in folders)
+    monkeypatch.setattr(text, "mounted_path", lambda spark, path: None)
+    write_reports_by_key(report, other)
+    assert report_files(spark, mounted) == report_files(spark, other)
+
+
 def test_names_of_any_length_are_found_through_the_manifest(spark, tmp_path):
     long_url = "/track?" + "x" * 3000
     values = [f'10.0.0.1 [08/Mar/2024:09:15:02 +0800] "GET {long_url} HTTP/1.1" 200 1 1']
