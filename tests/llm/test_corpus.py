@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logweave.llm import language, mixing, overlap, packing, passages, quality, repeats, sample, toxicity, urls, vectors
+from logweave.llm import language, lookup, mixing, overlap, packing, passages, quality, repeats, sample, toxicity, urls, vectors
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -186,6 +186,16 @@ def test_repeated_passages_are_cut(docs, no_docs):
     assert passages.cut_repeats(no_docs).count() == 0
 
 
+def test_lookups_stay_mapped_between_slices(tmp_path):
+    bits, keys = 12, np.arange(1 << 12, dtype=np.uint64) << np.uint64(52)
+    for b in range(1 << bits):
+        lookup.write_arrays(f"file://{tmp_path}", str(b), {"keys": keys[b : b + 1], "extra": np.array([b])})
+    for _ in range(2):
+        before = lookup.mapped.cache_info().misses
+        assert (lookup.find(f"file://{tmp_path}", keys, bits, "int64", -1) == np.arange(1 << bits)).all()
+    assert lookup.mapped.cache_info().misses == before
+
+
 def test_passages_are_compared_with_one_document(spark):
     rng = random.Random(9)
     line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(25))
