@@ -196,6 +196,25 @@ def test_lookups_stay_mapped_between_slices(tmp_path):
     assert lookup.mapped.cache_info().misses == before
 
 
+def test_similar_passages_are_found_at_any_distance():
+    rng, n = np.random.default_rng(4), 300
+    # Few different numbers give repeated shingles; zeros stand for none.
+    mine = rng.integers(1, 1 << 60, (n, 2 * passages.SHORT - 1), dtype=np.uint64)
+    theirs = rng.integers(1, 1 << 60, (n, 2 * passages.LONG - 1), dtype=np.uint64)
+    for row in range(n):
+        size, source, target = rng.integers(30, 80), rng.integers(0, 12), rng.integers(0, 30)
+        theirs[row, target : target + size] = mine[row, source : source + size]
+        mine[row, rng.integers(0, 91, rng.integers(0, 12))] = rng.choice(mine[row, :3])
+        mine[row, rng.integers(0, 91, 2)] = 0
+    found, _ = passages.alike(mine, theirs, np.ones((n, passages.SHORT), bool))
+    for a, b, fits, held in zip(mine.tolist(), theirs.tolist(), found, passages.held(mine, theirs), strict=True):
+        parts = [set(b[k : k + passages.LONG]) - {0} for k in range(passages.LONG)]
+        plain = [any(sum(x in part for x in a[i : i + passages.SHORT]) >= passages.SHARED for part in parts) for i in range(passages.SHORT)]
+        assert fits.tolist() == plain
+        assert held.tolist() == [x in set(b) - {0} for x in a]
+    assert 50 < found.any(1).sum() < 280
+
+
 def test_passages_are_compared_with_one_document(spark):
     rng = random.Random(9)
     line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(25))
