@@ -215,6 +215,22 @@ def test_similar_passages_are_found_at_any_distance():
     assert 50 < found.any(1).sum() < 280
 
 
+def test_texts_that_repeat_themselves_have_few_windows():
+    rng = np.random.default_rng(6)
+    draw = lambda n: rng.integers(1, 1 << 62, n).astype(np.uint64)
+    for period in (1, 5, 17):
+        keys = np.concatenate([draw(60), np.tile(draw(period), 1000 // period), draw(60)])
+        found = list(passages.signatures(keys, np.ones(len(keys), bool), np.array([0, len(keys)])))
+        assert len(found) == passages.FUNCTIONS
+        for salt, (_, _, used, _) in zip(passages._SALTS, found, strict=True):
+            least = passages.compact_windows(passages.mix(keys + salt), np.array([0]), np.array([len(keys)]), passages.SHORT)[1]
+            assert set(used) <= set(least) and len(used) <= len(keys) / 17 + 12
+            # Any passage around a window left out is also around one that is used, with the same shingle.
+            for at in set(least.tolist()) - set(used.tolist()):
+                same = np.sort(used[keys[used] == keys[at]])
+                assert same[same > at][0] - same[same < at][-1] <= passages.SHORT
+
+
 def test_passages_are_compared_with_one_document(spark):
     rng = random.Random(9)
     line = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(25))
